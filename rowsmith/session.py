@@ -75,3 +75,34 @@ def spread(df, spark: SparkSession | None = None):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers of the session's cluster.
+
+    A zip of the package is written once per Spark application under the shared
+    work folder and added with addPyFile. Clusters that install the package on
+    their executors pay one small file per application.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    target = work_path(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "rowsmith.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
