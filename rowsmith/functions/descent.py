@@ -95,6 +95,7 @@ def train_shard(table: pa.Table, plan: dict) -> pa.Table:
         best = None
         checks = 0
         last_epoch = None
+        emitted = set()
         for e in m["epochs"]:
             lr = learning_rate(m["learning_rate"], m["decay"], e)
             if len(yt):
@@ -117,6 +118,7 @@ def train_shard(table: pa.Table, plan: dict) -> pa.Table:
                             [nt, ct, lt, nd, cd, ld, elapsed, nn.squared_weights(params)]))
                 if logged and m.get("emit_logged", False):
                     out.extend(params_rows(m["index"], e, params, max(len(yt), 1)))
+                    emitted.add(e)
                 if checked:
                     checks += 1
                     if m.get("keep_best"):
@@ -130,7 +132,8 @@ def train_shard(table: pa.Table, plan: dict) -> pa.Table:
                             break
         if last_epoch is None:
             continue
-        out.extend(params_rows(m["index"], last_epoch, params, max(len(yt), 1)))
+        if last_epoch not in emitted:
+            out.extend(params_rows(m["index"], last_epoch, params, max(len(yt), 1)))
         if m.get("keep_best"):
             kept_epoch = best[0] if best is not None else last_epoch
             kept = best[2] if best is not None else params

@@ -173,5 +173,14 @@ def model_rows(model: Model, run_id: int, epoch: int):
 
 def write_checkpoint(spark, model: Model, run_id: int, epoch: int, path: str) -> None:
     """Append one checkpoint to a weights table; existing checkpoints are never overwritten."""
-    pdf = model_rows(model, run_id, epoch)
+    write_checkpoints(spark, [(model, run_id, epoch)], path)
+
+
+def write_checkpoints(spark, items, path: str) -> None:
+    """Append several (model, run_id, epoch) checkpoints to a weights table in one write."""
+    import pandas as pd
+
+    if not items:
+        return
+    pdf = pd.concat([model_rows(m, r, e) for m, r, e in items], ignore_index=True)
     spark.createDataFrame(pdf).write.mode("append").parquet(path)
