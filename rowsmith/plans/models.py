@@ -215,8 +215,11 @@ def table_gradient(spark: SparkSession, tables_dir: str, run_id=None, epoch=None
 def review_predictions(spark: SparkSession, tables_dir: str, run_id=None, epoch=None, start: int = 0, n: int = 100) -> DataFrame:
     _, _, m = chosen_model(spark, tables_dir, run_id, epoch)
     page = sampling.page(cleaned(spark, tables_dir), start, n)
-    preds = scoring.predict(page, m).select("row_id", "prediction", "correct")
-    return page.join(preds, "row_id").select(
+    # The page is bounded by n rows and scored with its own columns passed through.
+    scored = scoring.score(page, m, keep=("position", "label", "features"))
+    pred = F.array_position("probs", F.array_max("probs")) - 1
+    return scored.select(
         "position", "row_id", reshape(F.col("features"), DEFAULT_SPEC.image_shape).alias("image"),
-        "label", "prediction", "correct",
+        F.col("label").cast("int").alias("label"), pred.cast("int").alias("prediction"),
+        (pred == F.col("label")).alias("correct"),
     )

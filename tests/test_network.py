@@ -79,3 +79,16 @@ def test_one_shard_descent_equals_a_sequential_loop():
     assert learning_rate(1.0, "compound", 10) == pytest.approx(0.956133, abs=1e-6)
     assert learning_rate(1.0, "step", 151) == pytest.approx(0.85)
     assert learning_rate(1.0, "step", 150) == 1.0
+
+
+def test_predictions_carry_their_own_label(spark):
+    data = [(i, i % 2, [float(i * 13 % 256), float(255 - i * 7 % 256)]) for i in range(30)]
+    rows = spark.createDataFrame(data, "row_id long, label int, features array<double>").repartition(3)
+    model = Model((2, 2, 2), tuple(ACTS), tuple(PARAMS), 0.1)
+    x = np.array([f for _, _, f in data]) / 255.0
+    want = nn.predict(nn.forward(PARAMS, ACTS, x)[-1][1])
+    got = {r["row_id"]: r for r in scoring.predict(rows, model).collect()}
+    for (rid, label, _), p in zip(data, want):
+        assert got[rid]["label"] == label
+        assert got[rid]["prediction"] == p
+        assert got[rid]["correct"] == (p == label)
