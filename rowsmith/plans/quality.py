@@ -58,10 +58,13 @@ def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repair_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the repaired table and the per-step removal counts; return the repaired table."""
-    rows = well_formed_raw(spark, tables_dir)
     out = work_path(spark, "repair_digits")
-    repair.repair(rows).write.mode("overwrite").parquet(out + "/repaired")
-    repair.cleaning_summary(rows).write.mode("overwrite").parquet(out + "/summary")
+    # The one wide shuffle (deduplication) runs once; every later pass scans its output.
+    repair.deduped_parsed(well_formed_raw(spark, tables_dir)).write.mode("overwrite").parquet(out + "/deduped")
+    deduped = spark.read.parquet(out + "/deduped")
+    kept = deduped.where(repair.label_kept()).select("row_id", "label", "features")
+    repair.repair_values(kept).write.mode("overwrite").parquet(out + "/repaired")
+    repair.summary_counts(deduped.select("label", "copies")).write.mode("overwrite").parquet(out + "/summary")
     return spark.read.parquet(out + "/repaired")
 
 
