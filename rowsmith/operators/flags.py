@@ -83,14 +83,15 @@ def is_conflict(lo="lo", hi="hi") -> Column:
     return F.coalesce(F.col(lo) < F.col(hi), F.lit(False))
 
 
-def reject_flags(parsed: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
-    """All five flags for every well-formed row: (row_id, label, flags..., fp, first_row_id).
+def reject_flags(parsed: DataFrame, spec: TableSpec = DEFAULT_SPEC, carry: tuple[str, ...] = ()) -> DataFrame:
+    """All five flags for every well-formed row: (row_id, label, flags..., fp, first_row_id, *carry).
 
     Only narrow columns cross the shuffle: the pixels are reduced to the three
-    per-row flags and the fingerprint before the join.
+    per-row flags and the fingerprint before the join. `carry` names further
+    narrow columns of the parsed rows to keep.
     """
     narrow = with_row_flags(parsed, spec).select(
-        "row_id", "label", "missing", "out_of_range", "bad_label", fingerprint().alias("fp")
+        "row_id", "label", "missing", "out_of_range", "bad_label", fingerprint().alias("fp"), *carry
     )
     groups = fingerprint_groups(narrow)
     joined = narrow.join(groups, "fp")
@@ -107,6 +108,7 @@ def reject_flags(parsed: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame
         "first_row_id",
         "lo",
         "hi",
+        *carry,
     )
 
 
@@ -158,6 +160,30 @@ def rejection_by_class(parsed: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> Dat
     )
 
 
+def rejection_by_writer(parsed: DataFrame, writers: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per writer: rows received, rows kept, share kept and the count of each reason.
+
+    Flags are counted per writer first (one row per writer and task crosses the
+    shuffle), then the small per-writer result is joined to the writers table.
+    Rows with no writer form their own group with no handle.
+    """
+    flags = reject_flags(parsed, spec, carry=("writer_id",))
+    per_writer = flags.groupBy("writer_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~any_flag()).alias("kept"),
+        *[F.count_if(F.col(n)).alias(n) for n in FLAG_NAMES],
+    )
+    names = writers.select("writer_id", "handle")
+    return per_writer.join(names, "writer_id", "left").select(
+        "writer_id",
+        "handle",
+        "rows",
+        "kept",
+        (F.col("kept") / F.col("rows")).alias("kept_share"),
+        *FLAG_NAMES,
+    )
+
+
 def label_conflict_rows(parsed: DataFrame) -> DataFrame:
     """Every row of a conflict group, with the group's first row and its distinct labels."""
     narrow = parsed.select("row_id", "label", fingerprint().alias("fp"))

@@ -71,6 +71,10 @@ def rejection_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flags.rejection_by_class(parsed(spark, tables_dir))
 
 
+def rejection_by_writer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flags.rejection_by_writer(parsed(spark, tables_dir), read_table(spark, tables_dir, "writers"))
+
+
 def row_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flags.with_row_flags(parsed(spark, tables_dir)).select("row_id", "missing", "out_of_range", "bad_label")
 

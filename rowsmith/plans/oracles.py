@@ -27,7 +27,7 @@ def parsed(x: str) -> str:
 
 PARSED_ROWS = f"""
 parsed AS (
-    SELECT row_id, {parsed('label_text')} AS label, list_transform(cells, lambda c: {parsed('c')}) AS f
+    SELECT row_id, writer_id, {parsed('label_text')} AS label, list_transform(cells, lambda c: {parsed('c')}) AS f
     FROM digit_rows WHERE len(cells) = 784
 )"""
 
@@ -36,7 +36,7 @@ groups AS (
     SELECT f, min(row_id) AS first_row_id, min(label) AS lo, max(label) AS hi FROM parsed GROUP BY f
 ),
 flagged AS (
-    SELECT p.row_id, p.label,
+    SELECT p.row_id, p.writer_id, p.label,
         (p.label IS NULL OR len(list_filter(p.f, lambda x: x IS NULL)) > 0) AS missing,
         len(list_filter(p.f, lambda x: x < 0 OR x > 255)) > 0 AS out_of_range,
         NOT coalesce(p.label IN (0, 1, 2, 3, 4, 5, 6, 7, 8, 9), false) AS bad_label,
@@ -70,6 +70,24 @@ SELECT label, CAST(count(*) AS BIGINT) AS rows,
 FROM flagged GROUP BY label
 """
 
+# Per writer: received, kept, kept share and each reason, with the writer's handle.
+REJECTION_BY_WRITER_SQL = f"""
+WITH {FLAGGED_ROWS},
+per_writer AS (
+    SELECT writer_id, CAST(count(*) AS BIGINT) AS rows,
+        CAST(count(*) FILTER (WHERE NOT (missing OR out_of_range OR bad_label OR conflict OR duplicate)) AS BIGINT) AS kept,
+        CAST(count(*) FILTER (WHERE missing) AS BIGINT) AS missing,
+        CAST(count(*) FILTER (WHERE out_of_range) AS BIGINT) AS out_of_range,
+        CAST(count(*) FILTER (WHERE bad_label) AS BIGINT) AS bad_label,
+        CAST(count(*) FILTER (WHERE conflict) AS BIGINT) AS conflict,
+        CAST(count(*) FILTER (WHERE duplicate) AS BIGINT) AS duplicate
+    FROM flagged GROUP BY writer_id
+)
+SELECT p.writer_id, w.handle, p.rows, p.kept, p.kept / p.rows AS kept_share,
+    p.missing, p.out_of_range, p.bad_label, p.conflict, p.duplicate
+FROM per_writer p LEFT JOIN writers w ON p.writer_id = w.writer_id
+"""
+
 ROW_FLAGS_SQL = f"""
 WITH {FLAGGED_ROWS}
 SELECT row_id, missing, out_of_range, bad_label FROM flagged
@@ -174,6 +192,7 @@ ORACLES = {
     "rejected_with_reasons": REJECTED_WITH_REASONS_SQL,
     "reject_digits": REJECT_DIGITS_SQL,
     "rejection_by_class": REJECTION_BY_CLASS_SQL,
+    "rejection_by_writer": REJECTION_BY_WRITER_SQL,
     "row_flags": ROW_FLAGS_SQL,
     "quarantine_malformed_lines": QUARANTINE_MALFORMED_LINES_SQL,
     "duplicate_row_count": DUPLICATE_ROW_COUNT_SQL,

@@ -92,3 +92,21 @@ def test_rejection_by_class_counts(spark):
     assert got[None]["rows"] == 1 and got[None]["missing"] == 1 and got[None]["bad_label"] == 1
     assert got[1.0]["rows"] == 2 and got[1.0]["kept"] == 1 and got[1.0]["duplicate"] == 1
     assert sum(r["rows"] for r in got.values()) == 12
+
+
+def test_rejection_by_writer_matches_per_row_reasons(spark):
+    from pyspark.sql import functions as F
+
+    # Writer of each row: row_id mod 3, and no writer for row 11; writer 2 is not enrolled.
+    p = parsed(spark).withColumn(
+        "writer_id", F.when(F.col("row_id") == 11, None).otherwise(F.col("row_id") % 3).cast("long")
+    )
+    writers = spark.createDataFrame([(0, "w0"), (1, "w1")], "writer_id long, handle string")
+    got = {r["writer_id"]: r.asDict() for r in flags.rejection_by_writer(p, writers, SPEC).collect()}
+    for w in (0, 1, 2, None):
+        ids = [i for i in range(12) if (None if i == 11 else i % 3) == w]
+        assert got[w]["rows"] == len(ids)
+        assert got[w]["kept"] == sum(1 for i in ids if i not in EXPECTED)
+        for n in flags.FLAG_NAMES:
+            assert got[w][n] == sum(1 for i in ids if n in EXPECTED.get(i, set()))
+    assert got[0]["handle"] == "w0" and got[2]["handle"] is None
