@@ -153,6 +153,16 @@ def predict_digits(spark: SparkSession, tables_dir: str, run_id=None, epoch=None
     return scoring.predict(cleaned(spark, tables_dir), m)
 
 
+def confusion_matrix(spark: SparkSession, tables_dir: str, run_id=None, epoch=None) -> DataFrame:
+    """Per split of the cleaned rows: true label against predicted label under one checkpoint."""
+    run_id, epoch, m = chosen_model(spark, tables_dir, run_id, epoch)
+    counts = scoring.confusion(split_rows(spark, tables_dir), m)
+    return counts.select(
+        F.lit(run_id).cast("long").alias("run_id"), F.lit(epoch).cast("int").alias("epoch"),
+        "split", "label", "prediction", "rows",
+    )
+
+
 def layer_outputs(spark: SparkSession, tables_dir: str, run_id=None, epoch=None) -> DataFrame:
     _, _, m = chosen_model(spark, tables_dir, run_id, epoch)
     return scoring.layer_outputs(cleaned(spark, tables_dir), m)

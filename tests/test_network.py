@@ -92,3 +92,16 @@ def test_predictions_carry_their_own_label(spark):
         assert got[rid]["label"] == label
         assert got[rid]["prediction"] == p
         assert got[rid]["correct"] == (p == label)
+
+
+def test_confusion_counts_equal_a_brute_force_tally(spark):
+    data = [(i, i % 2, "dev" if i < 8 else "train", [float(i * 29 % 256), float(i * 11 % 256)]) for i in range(40)]
+    rows = spark.createDataFrame(data, "row_id long, label int, split string, features array<double>").repartition(4)
+    model = Model((2, 2, 2), tuple(ACTS), tuple(PARAMS), 0.1)
+    x = np.array([f for *_, f in data]) / 255.0
+    preds = nn.predict(nn.forward(PARAMS, ACTS, x)[-1][1])
+    want = {}
+    for (_, label, split, _), p in zip(data, preds):
+        want[(split, label, int(p))] = want.get((split, label, int(p)), 0) + 1
+    got = {(r["split"], r["label"], r["prediction"]): r["rows"] for r in scoring.confusion(rows, model).collect()}
+    assert got == want
