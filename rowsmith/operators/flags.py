@@ -6,7 +6,8 @@ missing or invalid label, shares its pixel fingerprint with a different label
 All flags are computed on the whole well-formed table before anything is removed.
 
 Plan shape. The fingerprint is a 256-bit digest of the parsed pixels, so group
-statistics shuffle a 64-character key instead of 784 doubles. Group statistics are
+statistics that only need narrow columns shuffle a 64-character key instead of
+784 doubles; the cleaner, whose output carries the pixels, groups on them directly. Group statistics are
 aggregates (min/max/count), which Spark combines map-side, so a fingerprint that
 holds a third of all rows collapses to one row per task before the shuffle. Per-row
 flags are joined back on the fingerprint with a narrow row; adaptive execution
@@ -128,25 +129,31 @@ def reject_clean(parsed: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame
     """Rows with no flag: (row_id, label int, features).
 
     Only a group's first row can survive (later rows are duplicates or, in a conflict
-    group, conflicts), so one aggregate per fingerprint that carries its first row
-    decides everything: no join back and a single shuffle, combined map-side.
+    group, conflicts), so one aggregate per pixel group decides everything: no join
+    back and a single shuffle. The group key is the pixel list itself, which the
+    kept rows need anyway, so no digest is computed; Spark normalises -0.0 and NaN
+    in grouping keys and treats missing pixels as equal, matching the fingerprint.
+    Every aggregation buffer is fixed-width (min, max, min_by), so the plan is a
+    hash aggregate with map-side combining: a group holding a third of all rows is
+    one partial row per task.
     """
     flagged = with_row_flags(parsed, spec).select(
         "row_id",
         "label",
         "features",
         (F.col("missing") | F.col("out_of_range") | F.col("bad_label")).alias("own_flag"),
-        fingerprint().alias("fp"),
     )
-    groups = flagged.groupBy("fp").agg(
+    groups = flagged.groupBy("features").agg(
         F.min("label").alias("lo"),
         F.max("label").alias("hi"),
-        F.min(F.struct("row_id", "own_flag", "label", "features")).alias("first"),
+        F.min("row_id").alias("first_row_id"),
+        F.min_by("own_flag", "row_id").alias("first_own_flag"),
+        F.min_by("label", "row_id").alias("first_label"),
     )
-    return groups.where(~is_conflict() & ~F.col("first.own_flag")).select(
-        F.col("first.row_id").alias("row_id"),
-        F.col("first.label").cast("int").alias("label"),
-        F.col("first.features").alias("features"),
+    return groups.where(~is_conflict() & ~F.col("first_own_flag")).select(
+        F.col("first_row_id").alias("row_id"),
+        F.col("first_label").cast("int").alias("label"),
+        "features",
     )
 
 
