@@ -112,19 +112,20 @@ WHERE label_text IS NOT NULL AND NOT coalesce({parsed('label_text')} IN (0, 1, 2
 GROUP BY label_text ORDER BY rows DESC, label_text
 """
 
-TIMING_SUMMARY_SQL = """
-WITH clean AS (
+# The clean metric log: one row per (run, epoch), the largest attempt; copies collapse.
+CLEAN_LOG = """
+clean AS (
     SELECT DISTINCT ON (run_id, epoch) * FROM epoch_log ORDER BY run_id, epoch, attempt DESC
-)
+)"""
+
+TIMING_SUMMARY_SQL = f"""
+WITH {CLEAN_LOG}
 SELECT run_id, CAST(count(*) AS BIGINT) AS epochs, sum(epoch_seconds) AS total_seconds,
     avg(epoch_seconds) AS mean_seconds, min(epoch_seconds) AS min_seconds, max(epoch_seconds) AS max_seconds
 FROM clean GROUP BY run_id
 """
 
-RUN_RESULTS_SQL = """
-WITH clean AS (
-    SELECT DISTINCT ON (run_id, epoch) * FROM epoch_log ORDER BY run_id, epoch, attempt DESC
-),
+RUN_RESULTS_ROWS = CLEAN_LOG + """,
 j AS (
     SELECT c.*, r.target_accuracy, r.target_on FROM clean c JOIN train_runs r USING (run_id)
 ),
@@ -138,13 +139,19 @@ reach AS (
         (target_on = 'train' AND train_accuracy >= target_accuracy) OR
         (target_on = 'dev' AND dev_accuracy >= target_accuracy))
     GROUP BY run_id
-)
-SELECT l.run_id, CAST(l.epoch AS INTEGER) AS last_epoch,
-    CAST((SELECT count(*) FROM j WHERE j.run_id = l.run_id) AS BIGINT) AS epochs_logged,
-    l.loss AS final_loss, l.train_accuracy AS final_train_accuracy, l.dev_accuracy AS final_dev_accuracy,
-    l.elapsed_seconds AS total_seconds, r.reached_epoch IS NOT NULL AS reached,
-    CAST(r.reached_epoch AS INTEGER) AS reached_epoch
-FROM last l LEFT JOIN reach r USING (run_id)
+),
+run_results AS (
+    SELECT l.run_id, CAST(l.epoch AS INTEGER) AS last_epoch,
+        CAST((SELECT count(*) FROM j WHERE j.run_id = l.run_id) AS BIGINT) AS epochs_logged,
+        l.loss AS final_loss, l.train_accuracy AS final_train_accuracy, l.dev_accuracy AS final_dev_accuracy,
+        l.elapsed_seconds AS total_seconds, r.reached_epoch IS NOT NULL AS reached,
+        CAST(r.reached_epoch AS INTEGER) AS reached_epoch
+    FROM last l LEFT JOIN reach r USING (run_id)
+)"""
+
+RUN_RESULTS_SQL = f"""
+WITH {RUN_RESULTS_ROWS}
+SELECT * FROM run_results
 """
 
 WEIGHT_NORMS_SQL = """
@@ -170,10 +177,8 @@ SELECT CAST((SELECT count(*) FROM rows) AS BIGINT) AS original_rows,
 FROM lab
 """
 
-BEST_CHECKPOINT_EPOCH_SQL = """
-WITH clean AS (
-    SELECT DISTINCT ON (run_id, epoch) * FROM epoch_log ORDER BY run_id, epoch, attempt DESC
-),
+BEST_CHECKPOINT_EPOCH_SQL = f"""
+WITH {CLEAN_LOG},
 best AS (
     SELECT DISTINCT ON (run_id) run_id, epoch, dev_accuracy FROM clean WHERE dev_accuracy > 0
     ORDER BY run_id, dev_accuracy DESC, epoch
@@ -187,6 +192,319 @@ SELECT l.run_id, CAST(coalesce(b.epoch, l.epoch) AS INTEGER) AS best_epoch,
 FROM last l LEFT JOIN best b USING (run_id)
 """
 
+# Tokens a CSV reader reads as missing values, compared exactly.
+MISSING_TOKENS_SQL = (
+    "'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null', 'None', '<NA>', "
+    "'#N/A', '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'"
+)
+
+
+def audit_missing(x: str) -> str:
+    """A raw cell is missing when null, blank or a missing token."""
+    return f"({x} IS NULL OR regexp_full_match({x}, '\\s*') OR {x} IN ({MISSING_TOKENS_SQL}))"
+
+
+# Well-formed lines, one row per pixel cell with its 0-based position.
+CELLS = """
+cells AS (
+    SELECT unnest(range(784)) AS pos, unnest(cells) AS c FROM digit_rows WHERE len(cells) = 784
+)"""
+
+CLEAN_EPOCH_LOG_SQL = """
+SELECT DISTINCT ON (run_id, epoch) run_id, epoch, attempt, loss, train_accuracy, dev_accuracy, epoch_seconds,
+    elapsed_seconds, learning_rate, timezone('UTC', logged_at) AS logged_at
+FROM epoch_log ORDER BY run_id, epoch, attempt DESC
+"""
+
+RUNNING_EPOCH_TIME_SQL = f"""
+WITH {CLEAN_LOG}
+SELECT run_id, epoch, epoch_seconds,
+    avg(epoch_seconds) OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+        AS running_mean
+FROM clean
+"""
+
+RUN_EFFICIENCY_SQL = f"""
+WITH {RUN_RESULTS_ROWS}
+SELECT rr.run_id,
+    CASE WHEN t.max_epochs <> 0 THEN rr.total_seconds / t.max_epochs END AS seconds_per_epoch,
+    CASE WHEN rr.total_seconds <> 0 THEN rr.final_dev_accuracy / rr.total_seconds END AS dev_per_second
+FROM run_results rr JOIN train_runs t USING (run_id)
+"""
+
+BEST_RUNS_SQL = f"""
+WITH {RUN_RESULTS_ROWS},
+r AS (SELECT rr.*, t.experiment, t.submitted_at FROM run_results rr JOIN train_runs t USING (run_id)),
+cand AS (
+    SELECT experiment, 'fastest' AS metric, run_id, total_seconds AS value, total_seconds AS rank_key, submitted_at FROM r
+    UNION ALL SELECT experiment, 'best_dev', run_id, final_dev_accuracy, -final_dev_accuracy, submitted_at FROM r
+    UNION ALL SELECT experiment, 'lowest_loss', run_id, final_loss, final_loss, submitted_at FROM r
+    UNION ALL SELECT experiment, 'best_train', run_id, final_train_accuracy, -final_train_accuracy, submitted_at FROM r
+)
+SELECT DISTINCT ON (experiment, metric) experiment, metric, run_id, value FROM cand
+WHERE value IS NOT NULL AND isfinite(value)
+ORDER BY experiment, metric, rank_key, submitted_at, run_id
+"""
+
+LEARNING_CURVES_SQL = f"""
+WITH {CLEAN_LOG}
+SELECT run_id, epoch, 'train_accuracy' AS metric, train_accuracy * 100 AS value FROM clean
+UNION ALL SELECT run_id, epoch, 'dev_accuracy', dev_accuracy * 100 FROM clean WHERE dev_accuracy IS NOT NULL
+UNION ALL SELECT run_id, epoch, 'loss', loss FROM clean
+UNION ALL SELECT run_id, epoch, 'elapsed_seconds', elapsed_seconds FROM clean
+"""
+
+ARCHITECTURE_GRID_SQL = f"""
+WITH {RUN_RESULTS_ROWS}
+SELECT rr.run_id, CAST(len(t.layer_sizes) - 2 AS INTEGER) AS depth, t.layer_sizes[2] AS width, rr.reached,
+    rr.reached_epoch, c.elapsed_seconds AS seconds_to_target, rr.final_dev_accuracy
+FROM run_results rr JOIN train_runs t USING (run_id)
+LEFT JOIN clean c ON c.run_id = rr.run_id AND c.epoch = rr.reached_epoch
+WHERE t.experiment = 'arch_grid'
+"""
+
+MODE_COMPARISON_SQL = f"""
+WITH {RUN_RESULTS_ROWS},
+m AS (
+    SELECT CASE WHEN lower(trim(t.mode)) IN ('minibatch', 'mini_batch') THEN 'mini-batch' ELSE lower(trim(t.mode)) END
+        AS mode, rr.*
+    FROM run_results rr JOIN train_runs t USING (run_id) WHERE t.experiment = 'mode_compare'
+)
+SELECT mode, CAST(count(*) AS BIGINT) AS runs, avg(total_seconds) AS mean_seconds,
+    avg(final_train_accuracy) AS mean_train_accuracy, avg(final_dev_accuracy) AS mean_dev_accuracy,
+    avg(final_loss) FILTER (WHERE isfinite(final_loss)) AS mean_final_loss
+FROM m GROUP BY mode
+"""
+
+LEARNING_RATE_SCHEDULE_SQL = f"""
+WITH {CLEAN_LOG},
+passes AS (SELECT run_id, learning_rate, decay, unnest(range(max_epochs)) AS epoch FROM train_runs),
+f AS (
+    SELECT *, coalesce(product(1 + 0.001 * epoch) OVER (
+        PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1.0) AS compound
+    FROM passes
+),
+e AS (
+    SELECT run_id, CAST(epoch AS INTEGER) AS epoch, CASE decay
+        WHEN 'none' THEN learning_rate
+        WHEN 'compound' THEN learning_rate / compound
+        WHEN 'step' THEN learning_rate * pow(0.85, greatest(floor((epoch - 1) / 150), 0)) END AS expected_lr
+    FROM f
+)
+SELECT e.run_id, e.epoch, e.expected_lr, c.learning_rate AS logged_lr,
+    CASE WHEN c.learning_rate IS NULL THEN NULL
+        ELSE coalesce(abs(e.expected_lr - c.learning_rate)
+            <= 1e-9 * greatest(abs(e.expected_lr), abs(c.learning_rate)), false) END AS matches
+FROM e LEFT JOIN clean c ON c.run_id = e.run_id AND c.epoch = e.epoch
+"""
+
+VALIDATE_RUN_SPEC_SQL = """
+SELECT run_id, reason IS NULL AS valid, reason FROM (
+    SELECT run_id, CASE
+        WHEN len(layer_sizes) < 2 OR len(list_filter(layer_sizes, lambda s: s IS NULL OR s < 1)) > 0 THEN 'layers'
+        WHEN len(activations) <> len(layer_sizes) - 1 THEN 'activation_count'
+        WHEN len(list_filter(activations,
+            lambda a: a IS NULL OR a NOT IN ('relu', 'tanh', 'sigmoid', 'linear', 'softmax'))) > 0 THEN 'activation_name'
+        WHEN list_contains(activations[1:len(activations) - 1], 'softmax') THEN 'softmax_hidden'
+        WHEN mode IS NULL OR mode NOT IN ('batch', 'mini-batch', 'stochastic') THEN 'mode'
+        WHEN mode IN ('mini-batch', 'stochastic') AND (batch_size IS NULL OR batch_size <= 0) THEN 'batch_size'
+        WHEN learning_rate IS NULL OR NOT isfinite(learning_rate) OR learning_rate <= 0 THEN 'learning_rate'
+    END AS reason
+    FROM train_runs
+)
+"""
+
+# Walks each run up its parent links for twice the run count, so a walk that never
+# ends has gone round its cycle; the cycle's smallest id is then its root.
+RESUME_CHAINS_SQL = f"""
+WITH RECURSIVE {CLEAN_LOG},
+par AS (SELECT r.run_id, p.run_id AS parent FROM train_runs r LEFT JOIN train_runs p ON r.resumed_from = p.run_id),
+n AS (SELECT count(*) AS n FROM train_runs),
+walk(start, node, steps) AS (
+    SELECT run_id, run_id, 0 FROM train_runs
+    UNION ALL
+    SELECT w.start, p.parent, w.steps + 1 FROM walk w JOIN par p ON p.run_id = w.node
+    WHERE p.parent IS NOT NULL AND w.steps < 2 * (SELECT n FROM n)
+),
+ends AS (SELECT start, max(steps) AS last_step FROM walk GROUP BY start),
+roots AS (
+    SELECT e.start AS run_id, CASE WHEN e.last_step >= 2 * (SELECT n FROM n)
+        THEN (SELECT min(w.node) FROM walk w WHERE w.start = e.start AND w.steps >= (SELECT n FROM n))
+        ELSE (SELECT w.node FROM walk w WHERE w.start = e.start AND w.steps = e.last_step) END AS root_run_id
+    FROM ends e
+),
+logged AS (SELECT run_id, count(*) AS n FROM clean GROUP BY run_id)
+SELECT r.root_run_id, CAST(count(*) AS BIGINT) AS runs,
+    arg_max(t.run_id, (t.submitted_at, t.run_id)) AS last_run_id,
+    CAST(coalesce(sum(l.n), 0) AS BIGINT) AS epochs_logged
+FROM roots r JOIN train_runs t USING (run_id) LEFT JOIN logged l USING (run_id)
+GROUP BY r.root_run_id
+"""
+
+CHECKPOINT_COMPLETENESS_SQL = """
+WITH pos AS (
+    SELECT run_id, epoch, layer, kind, i, j, count(*) AS n, count(DISTINCT value) AS nv
+    FROM model_weights GROUP BY run_id, epoch, layer, kind, i, j
+),
+shaped AS (
+    SELECT p.*, t.layer_sizes, t.run_id IS NOT NULL AS known,
+        coalesce(p.layer >= 1 AND p.layer < len(t.layer_sizes) AND p.i >= 0 AND p.i < t.layer_sizes[p.layer + 1]
+            AND ((p.kind = 'W' AND p.j >= 0 AND p.j < t.layer_sizes[p.layer]) OR (p.kind = 'b' AND p.j = 0)),
+            false) AS inside
+    FROM pos p LEFT JOIN train_runs t USING (run_id)
+),
+per AS (
+    SELECT run_id, epoch, bool_or(known) AS known, any_value(layer_sizes) AS sizes, count(*) AS distinct_params,
+        count(*) FILTER (WHERE inside) AS inside, count(*) FILTER (WHERE NOT inside) AS extra,
+        sum(n - 1) AS repeated, count(*) FILTER (WHERE nv > 1) AS conflicting
+    FROM shaped GROUP BY run_id, epoch
+),
+expect AS (
+    SELECT *, CASE WHEN known THEN
+        list_sum(list_transform(range(1, len(sizes)), lambda l: CAST(sizes[l + 1] AS BIGINT) * (sizes[l] + 1)))
+        END AS expected
+    FROM per
+)
+SELECT run_id, CAST(epoch AS INTEGER) AS epoch, CAST(expected AS BIGINT) AS expected,
+    CAST(distinct_params AS BIGINT) AS distinct_params, CAST(expected - inside AS BIGINT) AS missing,
+    CAST(extra AS BIGINT) AS extra, CAST(repeated AS BIGINT) AS repeated, CAST(conflicting AS BIGINT) AS conflicting,
+    coalesce(known AND expected - inside = 0 AND extra = 0 AND conflicting = 0, false) AS complete
+FROM expect
+"""
+
+MISSING_CELLS_BY_COLUMN_SQL = f"""
+WITH {CELLS},
+per_pos AS (SELECT pos, count(*) FILTER (WHERE {audit_missing('c')}) AS m FROM cells GROUP BY pos),
+cols AS (
+    SELECT 'label' AS column_name,
+        (SELECT count(*) FILTER (WHERE {audit_missing('label_text')}) FROM digit_rows WHERE len(cells) = 784) AS missing
+    UNION ALL
+    SELECT 'p' || r.range, coalesce(p.m, 0) FROM range(784) r LEFT JOIN per_pos p ON p.pos = r.range
+)
+SELECT column_name, CAST(missing AS BIGINT) AS missing FROM cols
+UNION ALL SELECT 'total', CAST(sum(missing) AS BIGINT) FROM cols
+"""
+
+NON_NUMERIC_COLUMNS_SQL = f"""
+WITH {CELLS}
+SELECT CAST(pos AS INTEGER) AS pos, CAST(count(*) AS BIGINT) AS bad_cells FROM cells
+WHERE NOT {audit_missing('c')} AND {parsed('c')} IS NULL
+GROUP BY pos
+"""
+
+PIXEL_RANGE_SQL = f"""
+WITH {CELLS}, v AS (SELECT {parsed('c')} AS v FROM cells)
+SELECT min(v) AS min_value, max(v) AS max_value, coalesce(min(v) >= 0 AND max(v) <= 255, true) AS in_range FROM v
+"""
+
+CELL_STATISTICS_SQL = f"""
+WITH {CELLS}, v AS (SELECT {parsed('c')} AS v FROM cells)
+SELECT CAST(count(v) AS BIGINT) AS cells, avg(v) AS mean, sum(v) AS total, stddev_samp(v) AS std,
+    min(v) AS min_value, max(v) AS max_value
+FROM v
+"""
+
+# Groups of rows with one parsed pixel list (missing equal to missing).
+PIXEL_GROUPS = PARSED_ROWS + """,
+groups AS (
+    SELECT f, min(row_id) AS group_row_id, count(*) AS rows, list_sort(list_distinct(list(label))) AS labels
+    FROM parsed GROUP BY f
+)"""
+
+LABEL_CONFLICT_ROWS_SQL = f"""
+WITH {PIXEL_GROUPS}
+SELECT p.row_id, g.group_row_id, g.labels FROM parsed p JOIN groups g ON p.f IS NOT DISTINCT FROM g.f
+WHERE len(g.labels) > 1
+"""
+
+CONFLICTING_FINGERPRINTS_SQL = f"""
+WITH {PIXEL_GROUPS}
+SELECT group_row_id, CAST(rows AS BIGINT) AS rows, labels FROM groups WHERE len(labels) > 1
+"""
+
+FEATURE_DUPLICATES_SQL = f"""
+WITH {PIXEL_GROUPS}
+SELECT p.row_id, g.group_row_id AS first_row_id FROM parsed p JOIN groups g ON p.f IS NOT DISTINCT FROM g.f
+WHERE len(g.labels) <= 1 AND p.row_id > g.group_row_id
+"""
+
+DEDUPE_ROWS_SQL = """
+SELECT min(row_id) AS row_id, CAST(count(*) AS BIGINT) AS copies FROM digit_rows GROUP BY label_text, cells
+"""
+
+CLASS_EXEMPLARS_SQL = f"""
+WITH {FLAGGED_ROWS},
+kept AS (
+    SELECT row_id, CAST(label AS INTEGER) AS label, f FROM flagged
+    WHERE NOT (missing OR out_of_range OR bad_label OR conflict OR duplicate)
+)
+SELECT DISTINCT ON (label) label, row_id, list_transform(range(28), lambda r: f[r * 28 + 1:r * 28 + 28]) AS image
+FROM kept ORDER BY label, row_id
+"""
+
+PIXEL_ARRAY_STATS_SQL = f"""
+WITH {FLAGGED_ROWS},
+kept AS (SELECT f FROM flagged WHERE NOT (missing OR out_of_range OR bad_label OR conflict OR duplicate)),
+v AS (SELECT unnest(f) AS v FROM kept)
+SELECT CAST(count(v) AS BIGINT) AS cells, sum(v) AS total, avg(v) AS mean, stddev_samp(v) AS stddev,
+    min(v) AS min_value, max(v) AS max_value
+FROM v
+"""
+
+FILE_INGEST_REPORT_SQL = """
+WITH per_file AS (
+    SELECT file_id, count(*) AS lines_read, count(*) FILTER (WHERE len(cells) <> 784) AS malformed_lines,
+        min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+    FROM digit_rows GROUP BY file_id
+)
+SELECT s.file_id, s.path, s.declared_rows, CAST(coalesce(p.lines_read, 0) AS BIGINT) AS lines_read,
+    CAST(coalesce(p.malformed_lines, 0) AS BIGINT) AS malformed_lines,
+    coalesce(s.declared_rows <> coalesce(p.lines_read, 0), false) AS count_mismatch,
+    EXISTS (SELECT 1 FROM source_files o WHERE o.path = s.path AND (o.uploaded_at < s.uploaded_at
+        OR (o.uploaded_at = s.uploaded_at AND o.file_id < s.file_id))) AS reupload,
+    timezone('UTC', p.first_ingested_at) AS first_ingested_at, timezone('UTC', p.last_ingested_at) AS last_ingested_at
+FROM source_files s LEFT JOIN per_file p USING (file_id)
+"""
+
+IMPUTE_MODE_TEXT_SQL = """
+WITH fills AS (
+    SELECT
+        coalesce((SELECT cohort FROM writers WHERE cohort IS NOT NULL AND cohort <> ''
+            GROUP BY cohort ORDER BY count(*) DESC, cohort COLLATE "binary" LIMIT 1), 'Unknown') AS cohort,
+        coalesce((SELECT handedness FROM writers WHERE handedness IS NOT NULL AND handedness <> ''
+            GROUP BY handedness ORDER BY count(*) DESC, handedness COLLATE "binary" LIMIT 1), 'Unknown') AS handedness
+)
+SELECT w.writer_id,
+    CASE WHEN w.cohort IS NULL OR w.cohort = '' THEN f.cohort ELSE w.cohort END AS cohort,
+    CASE WHEN w.handedness IS NULL OR w.handedness = '' THEN f.handedness ELSE w.handedness END AS handedness
+FROM writers w, fills f
+"""
+
+IQR_FENCES_SQL = f"""
+WITH {CELLS}, v AS (SELECT pos, {parsed('c')} AS v FROM cells),
+q AS (
+    SELECT pos, count(v) AS present, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
+    FROM v WHERE v IS NOT NULL GROUP BY pos
+)
+SELECT CAST(pos AS INTEGER) AS pos, CAST(present AS BIGINT) AS present, q1, q3,
+    q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM q
+"""
+
+CAPPED_POSITIONS_SQL = f"""
+WITH {CELLS}, v AS (SELECT pos, {parsed('c')} AS v FROM cells),
+q AS (
+    SELECT pos, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM v WHERE v IS NOT NULL GROUP BY pos
+),
+fences AS (SELECT pos, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q WHERE q3 - q1 > 0),
+counts AS (
+    SELECT f.pos, count(*) FILTER (WHERE v.v < f.lower) AS below, count(*) FILTER (WHERE v.v > f.upper) AS above
+    FROM v JOIN fences f USING (pos) GROUP BY f.pos
+)
+SELECT CAST(pos AS INTEGER) AS pos, CAST(below AS BIGINT) AS below, CAST(above AS BIGINT) AS above FROM counts
+WHERE below + above > 0
+"""
+
 # Query name -> reference SQL, for the tests and for callers who check a job.
 ORACLES = {
     "rejected_with_reasons": REJECTED_WITH_REASONS_SQL,
@@ -202,4 +520,29 @@ ORACLES = {
     "weight_norms": WEIGHT_NORMS_SQL,
     "cleaning_summary": CLEANING_SUMMARY_SQL,
     "best_checkpoint_epoch": BEST_CHECKPOINT_EPOCH_SQL,
+    "clean_epoch_log": CLEAN_EPOCH_LOG_SQL,
+    "running_epoch_time": RUNNING_EPOCH_TIME_SQL,
+    "run_efficiency": RUN_EFFICIENCY_SQL,
+    "best_runs": BEST_RUNS_SQL,
+    "learning_curves": LEARNING_CURVES_SQL,
+    "architecture_grid": ARCHITECTURE_GRID_SQL,
+    "mode_comparison": MODE_COMPARISON_SQL,
+    "learning_rate_schedule": LEARNING_RATE_SCHEDULE_SQL,
+    "validate_run_spec": VALIDATE_RUN_SPEC_SQL,
+    "resume_chains": RESUME_CHAINS_SQL,
+    "checkpoint_completeness": CHECKPOINT_COMPLETENESS_SQL,
+    "missing_cells_by_column": MISSING_CELLS_BY_COLUMN_SQL,
+    "non_numeric_columns": NON_NUMERIC_COLUMNS_SQL,
+    "pixel_range": PIXEL_RANGE_SQL,
+    "cell_statistics": CELL_STATISTICS_SQL,
+    "label_conflict_rows": LABEL_CONFLICT_ROWS_SQL,
+    "conflicting_fingerprints": CONFLICTING_FINGERPRINTS_SQL,
+    "feature_duplicates": FEATURE_DUPLICATES_SQL,
+    "dedupe_rows": DEDUPE_ROWS_SQL,
+    "class_exemplars": CLASS_EXEMPLARS_SQL,
+    "pixel_array_stats": PIXEL_ARRAY_STATS_SQL,
+    "file_ingest_report": FILE_INGEST_REPORT_SQL,
+    "impute_mode_text": IMPUTE_MODE_TEXT_SQL,
+    "iqr_fences": IQR_FENCES_SQL,
+    "capped_positions": CAPPED_POSITIONS_SQL,
 }
