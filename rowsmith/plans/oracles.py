@@ -505,6 +505,169 @@ SELECT CAST(pos AS INTEGER) AS pos, CAST(below AS BIGINT) AS below, CAST(above A
 WHERE below + above > 0
 """
 
+PARSE_DIGIT_ROWS_SQL = f"""
+WITH {PARSED_ROWS}
+SELECT p.row_id, d.file_id, d.line_no, d.writer_id, p.label, p.f AS features
+FROM parsed p JOIN digit_rows d USING (row_id)
+"""
+
+RESHAPE_IMAGES_SQL = f"""
+WITH {PARSED_ROWS}
+SELECT row_id, list_transform(range(28), lambda r: f[r * 28 + 1:r * 28 + 28]) AS image FROM parsed
+"""
+
+CLIP_PIXELS_SQL = f"""
+WITH {PARSED_ROWS}
+SELECT row_id, list_transform(f, lambda x: CASE WHEN x < 0 THEN 0.0 WHEN x > 255 THEN 255.0 ELSE x END) AS features
+FROM parsed
+"""
+
+ROUND_PIXELS_SQL = f"""
+WITH {PARSED_ROWS}
+SELECT row_id, CAST(round_even(label, 0) AS BIGINT) AS label,
+    list_transform(f, lambda x: CAST(round_even(x, 0) AS BIGINT)) AS features
+FROM parsed
+WHERE isfinite(label) AND len(list_filter(f, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+"""
+
+# Per-position mean of present pixels, as a 784-long list.
+PIXEL_MEANS = PARSED_ROWS + """,
+means AS (
+    SELECT list(m ORDER BY pos) AS ml FROM (
+        SELECT pos, avg(v) AS m FROM (SELECT unnest(range(784)) AS pos, unnest(f) AS v FROM parsed) GROUP BY pos
+    )
+)"""
+
+IMPUTE_PIXEL_MEANS_SQL = f"""
+WITH {PIXEL_MEANS}
+SELECT row_id, list_transform(range(784), lambda i: coalesce(f[i + 1], ml[i + 1])) AS features FROM parsed, means
+"""
+
+
+def fenced(values: str, quartiles: str) -> str:
+    """Each value clamped to its position's 1.5-IQR fences where the spread is positive; missing stays missing."""
+    return (
+        f"list_transform(range(784), lambda i: CASE WHEN {values}[i + 1] IS NULL THEN NULL "
+        f"WHEN {quartiles}.q3s[i + 1] - {quartiles}.q1s[i + 1] > 0 "
+        f"THEN least(greatest({values}[i + 1], {quartiles}.q1s[i + 1] - 1.5 * ({quartiles}.q3s[i + 1] - {quartiles}.q1s[i + 1])), "
+        f"{quartiles}.q3s[i + 1] + 1.5 * ({quartiles}.q3s[i + 1] - {quartiles}.q1s[i + 1])) ELSE {values}[i + 1] END)"
+    )
+
+
+def quartile_lists(table: str) -> str:
+    """One row holding per-position q1 and q3 lists of a (row, f) table's present values."""
+    return f"""(
+    SELECT list(q1 ORDER BY pos) AS q1s, list(q3 ORDER BY pos) AS q3s FROM (
+        SELECT pos, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
+        FROM (SELECT unnest(range(784)) AS pos, unnest(f) AS v FROM {table}) WHERE v IS NOT NULL GROUP BY pos
+    ) RIGHT JOIN range(784) r ON pos = r.range
+)"""
+
+
+CAP_OUTLIERS_SQL = f"""
+WITH {PARSED_ROWS},
+ql AS {quartile_lists('parsed')}
+SELECT row_id, {fenced('f', 'ql')} AS features FROM parsed, ql
+"""
+
+REPAIR_DIGITS_SQL = f"""
+WITH rows AS (SELECT * FROM digit_rows WHERE len(cells) = 784),
+firsts AS (SELECT min(row_id) AS row_id FROM rows GROUP BY label_text, cells),
+parsed AS (
+    SELECT r.row_id, {parsed('r.label_text')} AS label, list_transform(r.cells, lambda c: {parsed('c')}) AS f
+    FROM rows r SEMI JOIN firsts USING (row_id)
+),
+labelled AS (SELECT * FROM parsed WHERE label BETWEEN 0 AND 9),
+means AS (
+    SELECT list(m ORDER BY pos) AS ml FROM (
+        SELECT pos, avg(v) AS m FROM (SELECT unnest(range(784)) AS pos, unnest(f) AS v FROM labelled) GROUP BY pos
+    )
+),
+filled AS (
+    SELECT row_id, label, list_transform(range(784), lambda i: coalesce(f[i + 1], ml[i + 1])) AS f
+    FROM labelled, means
+),
+ql AS {quartile_lists('filled')},
+capped AS (SELECT row_id, label, {fenced('f', 'ql')} AS f FROM filled, ql)
+SELECT row_id, CAST(round_even(label, 0) AS BIGINT) AS label,
+    list_transform(f, lambda x: CAST(round_even(least(greatest(x, 0.0), 255.0), 0) AS BIGINT)) AS features
+FROM capped
+"""
+
+AUDIT_DIGITS_SQL = f"""
+WITH rows AS (SELECT label_text, cells FROM digit_rows WHERE len(cells) = 784),
+{CELLS},
+m AS (
+    SELECT
+        (SELECT count(*) FROM rows) AS rows,
+        (SELECT count(*) FILTER (WHERE {audit_missing('label_text')}) FROM rows)
+            + (SELECT count(*) FILTER (WHERE {audit_missing('c')}) FROM cells) AS missing_cells,
+        (SELECT count(*) FROM rows) - (SELECT count(*) FROM (SELECT DISTINCT label_text, cells FROM rows))
+            AS duplicate_rows,
+        (SELECT count(*) FILTER (WHERE NOT coalesce({parsed('label_text')} IN (0, 1, 2, 3, 4, 5, 6, 7, 8, 9), false))
+            FROM rows) AS invalid_labels,
+        (SELECT count(DISTINCT pos) FROM cells WHERE NOT {audit_missing('c')} AND {parsed('c')} IS NULL)
+            AS non_numeric_columns,
+        (SELECT min({parsed('c')}) FROM cells) AS min_value,
+        (SELECT max({parsed('c')}) FROM cells) AS max_value
+),
+v AS (SELECT *, coalesce(min_value >= 0 AND max_value <= 255, true) AS in_range FROM m),
+i AS (
+    SELECT *, list_filter([
+        CASE WHEN missing_cells > 0 THEN 'missing_values' END,
+        CASE WHEN duplicate_rows > 0 THEN 'duplicate_rows' END,
+        CASE WHEN invalid_labels > 0 THEN 'invalid_labels' END,
+        CASE WHEN non_numeric_columns > 0 THEN 'non_numeric_columns' END,
+        CASE WHEN NOT in_range THEN 'out_of_range' END], lambda x: x IS NOT NULL) AS issues
+    FROM v
+)
+SELECT CAST(rows AS BIGINT) AS rows, CAST(missing_cells AS BIGINT) AS missing_cells,
+    CAST(duplicate_rows AS BIGINT) AS duplicate_rows, CAST(invalid_labels AS BIGINT) AS invalid_labels,
+    CAST(non_numeric_columns AS BIGINT) AS non_numeric_columns, min_value, max_value, in_range, issues,
+    CASE WHEN len(issues) = 0 THEN 'clean' ELSE 'dirty' END AS verdict
+FROM i
+"""
+
+PROFILE_COLUMNS_SQL = f"""
+WITH rows AS (SELECT label_text, cells FROM digit_rows WHERE len(cells) = 784),
+c AS (
+    SELECT 'label' AS column_name, label_text AS c FROM rows
+    UNION ALL SELECT 'p' || pos, c FROM (SELECT unnest(range(784)) AS pos, unnest(cells) AS c FROM rows)
+),
+k AS (
+    SELECT column_name, count(*) FILTER (WHERE NOT miss) AS non_missing,
+        bool_and(regexp_full_match({_trim('c')}, '[+-]?[0-9]+')) FILTER (WHERE NOT miss) AS all_int,
+        bool_and({parsed('c')} IS NOT NULL) FILTER (WHERE NOT miss) AS all_num
+    FROM (SELECT column_name, c, {audit_missing('c')} AS miss FROM c) GROUP BY column_name
+)
+SELECT column_name, CASE WHEN non_missing = 0 THEN 'double' WHEN all_int THEN 'integer' WHEN all_num THEN 'double'
+        ELSE 'text' END AS kind,
+    CAST(non_missing AS BIGINT) AS non_missing, CAST((SELECT count(*) FROM rows) AS BIGINT) AS rows
+FROM k
+"""
+
+PAGE_ROWS_SQL = """
+SELECT position, row_id, label_text, cells FROM (
+    SELECT row_number() OVER (ORDER BY row_id) - 1 AS position, row_id, label_text, cells FROM digit_rows
+) WHERE position < 5
+"""
+
+KEPT_ROWS = FLAGGED_ROWS + """,
+kept AS (
+    SELECT row_id, CAST(label AS INTEGER) AS label, f FROM flagged
+    WHERE NOT (missing OR out_of_range OR bad_label OR conflict OR duplicate)
+)"""
+
+SCALE_FEATURES_SQL = f"""
+WITH {KEPT_ROWS}
+SELECT row_id, label, list_transform(f, lambda v: v / 255.0) AS x FROM kept
+"""
+
+ONE_HOT_LABELS_SQL = f"""
+WITH {KEPT_ROWS}
+SELECT row_id, label, list_transform(range(10), lambda k: CASE WHEN k = label THEN 1.0 ELSE 0.0 END) AS y FROM kept
+"""
+
 # Query name -> reference SQL, for the tests and for callers who check a job.
 ORACLES = {
     "rejected_with_reasons": REJECTED_WITH_REASONS_SQL,
@@ -545,4 +708,16 @@ ORACLES = {
     "impute_mode_text": IMPUTE_MODE_TEXT_SQL,
     "iqr_fences": IQR_FENCES_SQL,
     "capped_positions": CAPPED_POSITIONS_SQL,
+    "parse_digit_rows": PARSE_DIGIT_ROWS_SQL,
+    "reshape_images": RESHAPE_IMAGES_SQL,
+    "clip_pixels": CLIP_PIXELS_SQL,
+    "round_pixels": ROUND_PIXELS_SQL,
+    "impute_pixel_means": IMPUTE_PIXEL_MEANS_SQL,
+    "cap_outliers": CAP_OUTLIERS_SQL,
+    "repair_digits": REPAIR_DIGITS_SQL,
+    "audit_digits": AUDIT_DIGITS_SQL,
+    "profile_columns": PROFILE_COLUMNS_SQL,
+    "page_rows": PAGE_ROWS_SQL,
+    "scale_features": SCALE_FEATURES_SQL,
+    "one_hot_labels": ONE_HOT_LABELS_SQL,
 }
