@@ -56,8 +56,16 @@ def bad_label_flag(label="label", spec: TableSpec = DEFAULT_SPEC) -> Column:
     return ~valid_label(F.col(label), spec.labels)
 
 
+ROW_FLAG_NAMES = ("missing", "out_of_range", "bad_label")
+
+
 def with_row_flags(parsed: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
-    """Add the three per-row flags; each is true or false, never null."""
+    """Add the three per-row flags; each is true or false, never null.
+
+    A table that already carries them (see `flag_and_fingerprint`) passes through.
+    """
+    if all(n in parsed.columns for n in ROW_FLAG_NAMES):
+        return parsed
     return parsed.select(
         "*",
         missing_flag().alias("missing"),
@@ -66,6 +74,19 @@ def with_row_flags(parsed: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFra
     )
 
 
+def flag_and_fingerprint(parsed: DataFrame, spec: TableSpec = DEFAULT_SPEC) -> DataFrame:
+    """The parsed rows with their three per-row flags and pixel fingerprint added.
+
+    Jobs that derive several outputs from one cleaning write this once: parsing the
+    text cells and hashing 784 values are the costly per-row steps, and every later
+    step reads only the narrow columns it needs from the written table.
+    """
+    flagged = with_row_flags(parsed, spec)
+    if "fp" in flagged.columns:
+        return flagged
+    return flagged.withColumn("fp", fingerprint())
+
+
 def fingerprint_groups(rows: DataFrame) -> DataFrame:
     """One row per fingerprint: first row id, size, and the range of non-missing labels.
 
@@ -88,11 +109,12 @@ def reject_flags(parsed: DataFrame, spec: TableSpec = DEFAULT_SPEC, carry: tuple
     """All five flags for every well-formed row: (row_id, label, flags..., fp, first_row_id, *carry).
 
     Only narrow columns cross the shuffle: the pixels are reduced to the three
-    per-row flags and the fingerprint before the join. `carry` names further
-    narrow columns of the parsed rows to keep.
+    per-row flags and the fingerprint before the join; flags and fingerprint
+    already present in the input are reused. `carry` names further narrow columns
+    of the parsed rows to keep.
     """
-    narrow = with_row_flags(parsed, spec).select(
-        "row_id", "label", "missing", "out_of_range", "bad_label", fingerprint().alias("fp"), *carry
+    narrow = flag_and_fingerprint(parsed, spec).select(
+        "row_id", "label", "missing", "out_of_range", "bad_label", "fp", *carry
     )
     groups = fingerprint_groups(narrow)
     joined = narrow.join(groups, "fp")

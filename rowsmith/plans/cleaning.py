@@ -47,9 +47,15 @@ def file_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the cleaned table, the quarantine and the row counts; return the cleaned table."""
-    rows = parsed(spark, tables_dir)
+    """Write the cleaned table, the quarantine and the row counts; return the cleaned table.
+
+    The raw text is parsed, flagged and fingerprinted once into a written table;
+    the cleaned table and the quarantine are both derived from it, the quarantine
+    reading only its narrow flag and fingerprint columns.
+    """
     out = work_path(spark, "reject_digits")
+    flags.flag_and_fingerprint(parsed(spark, tables_dir)).write.mode("overwrite").parquet(out + "/flagged")
+    rows = spark.read.parquet(out + "/flagged")
     flags.reject_clean(rows).write.mode("overwrite").parquet(out + "/kept")
     flags.rejected_with_reasons(rows).write.mode("overwrite").parquet(out + "/rejected")
     kept = spark.read.parquet(out + "/kept")
