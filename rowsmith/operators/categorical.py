@@ -20,7 +20,7 @@ def impute_mode(df: DataFrame, id_col: str, columns: list[str], fallback: str =
     fills = df.agg(
         *[F.coalesce(F.mode(present(c), deterministic=True), F.lit(fallback)).alias(f"_fill_{c}") for c in columns]
     )
-    joined = df.crossJoin(F.broadcast(fills))
-    return joined.select(
-        id_col, *[F.coalesce(present(c), F.col(f"_fill_{c}")).alias(c) for c in columns]
+    fill = fills.first()
+    return df.select(
+        id_col, *[F.coalesce(present(c), F.lit(fill[f"_fill_{c}"])).alias(c) for c in columns]
     )

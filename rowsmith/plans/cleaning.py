@@ -8,7 +8,6 @@ and return a scan of what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowsmith.operators import flags, parse
 from rowsmith.session import spread, work_path
@@ -60,10 +59,10 @@ def reject_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
     flags.rejected_with_reasons(rows).write.mode("overwrite").parquet(out + "/rejected")
     kept = spark.read.parquet(out + "/kept")
     rejected = spark.read.parquet(out + "/rejected")
-    counts = kept.agg(F.count(F.lit(1)).alias("cleaned_rows")).crossJoin(
-        rejected.agg(F.count(F.lit(1)).alias("dropped_rows"))
-    ).select(
-        (F.col("cleaned_rows") + F.col("dropped_rows")).alias("original_rows"), "cleaned_rows", "dropped_rows"
+    cleaned_rows, dropped_rows = kept.count(), rejected.count()
+    counts = spark.createDataFrame(
+        [(cleaned_rows + dropped_rows, cleaned_rows, dropped_rows)],
+        "original_rows bigint, cleaned_rows bigint, dropped_rows bigint",
     )
     counts.write.mode("overwrite").parquet(out + "/counts")
     return kept

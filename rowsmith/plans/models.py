@@ -71,11 +71,8 @@ def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_hot(rows: DataFrame, num_classes: int | None = 10) -> DataFrame:
     """Dense indicator vectors; with num_classes None the width is the largest label plus one."""
     if num_classes is None:
-        width = rows.agg((F.max("label") + 1).alias("c"))
-        rows = rows.crossJoin(F.broadcast(width))
-        c = F.col("c")
-    else:
-        c = F.lit(num_classes)
+        num_classes = (rows.agg(F.max("label")).first()[0] or -1) + 1
+    c = F.lit(num_classes)
     y = F.transform(F.sequence(F.lit(0), c - 1), lambda k: F.when(k == F.col("label"), 1.0).otherwise(0.0))
     return rows.select("row_id", "label", y.alias("y"))
 
