@@ -7,10 +7,12 @@ and return a scan of what they wrote.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.operators import flags, parse
-from rowsmith.session import spread, work_path
+from rowsmith.session import materialise, spread, work_path
 from rowsmith.sources.tables import read_digit_rows, read_table
 
 
@@ -23,6 +25,11 @@ def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.parse_digit_rows(raw_rows(spark, tables_dir))
 
 
+def kept_key(tables_dir: str) -> tuple:
+    """Names the written reject-cleaned table of a tables folder within an application."""
+    return ("kept", os.path.abspath(tables_dir))
+
+
 def kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the reject cleaning keeps: (row_id, label int, features)."""
     return flags.reject_clean(parsed(spark, tables_dir))
@@ -50,14 +57,14 @@ def reject_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The raw text is parsed, flagged and fingerprinted once into a written table;
     the cleaned table and the quarantine are both derived from it, the quarantine
-    reading only its narrow flag and fingerprint columns.
+    reading only its narrow flag and fingerprint columns. The cleaned table is the
+    one later jobs of the application (splits, training, scoring) read.
     """
     out = work_path(spark, "reject_digits")
     flags.flag_and_fingerprint(parsed(spark, tables_dir)).write.mode("overwrite").parquet(out + "/flagged")
     rows = spark.read.parquet(out + "/flagged")
-    flags.reject_clean(rows).write.mode("overwrite").parquet(out + "/kept")
+    kept = materialise(spark, kept_key(tables_dir), lambda: flags.reject_clean(rows))
     flags.rejected_with_reasons(rows).write.mode("overwrite").parquet(out + "/rejected")
-    kept = spark.read.parquet(out + "/kept")
     rejected = spark.read.parquet(out + "/rejected")
     cleaned_rows, dropped_rows = kept.count(), rejected.count()
     counts = spark.createDataFrame(

@@ -10,33 +10,15 @@ from pyspark.sql import functions as F
 from rowsmith.functions.arrays import reshape
 from rowsmith.operators import model as ckpt
 from rowsmith.operators import sampling, scoring
-from rowsmith.plans.cleaning import kept_rows
+from rowsmith.plans.cleaning import kept_key, kept_rows
 from rowsmith.plans.quality import features_table
-from rowsmith.session import work_path
+from rowsmith.session import materialise, work_path
 from rowsmith.sources.tables import read_digit_rows, read_first_available as first_available, read_table, table_path
 from rowsmith.spec import DEFAULT_SPEC
 
-_MATERIALISED: dict = {}
-
-
-def materialise(spark: SparkSession, key: tuple, build) -> DataFrame:
-    """Write a derived table once per application and input, then scan it.
-
-    Later jobs of the same application read the written table instead of
-    recomputing its lineage; the write also cuts the lineage for recovery.
-    """
-    full = (spark.sparkContext.applicationId,) + key
-    path = _MATERIALISED.get(full)
-    if path is None:
-        path = work_path(spark, key[0])
-        build().write.mode("errorifexists").parquet(path)
-        _MATERIALISED[full] = path
-    return spark.read.parquet(path)
-
-
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reject-cleaned rows (row_id, label, features), materialised."""
-    return materialise(spark, ("kept", os.path.abspath(tables_dir)), lambda: kept_rows(spark, tables_dir))
+    return materialise(spark, kept_key(tables_dir), lambda: kept_rows(spark, tables_dir))
 
 
 def split_rows(spark: SparkSession, tables_dir: str, n_dev: int = 1000, n_train=None, seed=None) -> DataFrame:

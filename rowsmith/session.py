@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is tuned for; a caller's session keeps its own values.
 RECOMMENDED_CONF = {
@@ -77,6 +77,25 @@ def spread(df, spark: SparkSession | None = None):
     return df
 
 
+_MATERIALISED: dict = {}
+
+
+def materialise(spark: SparkSession, key: tuple, build) -> DataFrame:
+    """Write a derived table once per application and input, then scan it.
+
+    `key` names the table and its inputs (its first item names the folder). Later
+    jobs of the same application read the written table instead of recomputing its
+    lineage; the write also cuts the lineage for recovery.
+    """
+    full = (spark.sparkContext.applicationId,) + key
+    path = _MATERIALISED.get(full)
+    if path is None:
+        path = work_path(spark, key[0])
+        build().write.mode("errorifexists").parquet(path)
+        _MATERIALISED[full] = path
+    return spark.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
