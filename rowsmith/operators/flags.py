@@ -38,6 +38,11 @@ def fingerprint(features="features") -> Column:
     return F.coalesce(F.sha2(F.to_json(col), 256), F.lit(""))
 
 
+def fingerprint_of(df: DataFrame) -> Column:
+    """The table's stored fingerprint column when it has one, else the digest of its pixels."""
+    return F.col("fp") if "fp" in df.columns else fingerprint()
+
+
 def missing_flag(label="label", features="features") -> Column:
     """Label or any pixel is missing."""
     return F.col(label).isNull() | F.coalesce(F.exists(features, lambda x: x.isNull()), F.lit(False))
@@ -215,7 +220,7 @@ def rejection_by_writer(parsed: DataFrame, writers: DataFrame, spec: TableSpec =
 
 def label_conflict_rows(parsed: DataFrame) -> DataFrame:
     """Every row of a conflict group, with the group's first row and its distinct labels."""
-    narrow = parsed.select("row_id", "label", fingerprint().alias("fp"))
+    narrow = parsed.select("row_id", "label", fingerprint_of(parsed).alias("fp"))
     groups = narrow.groupBy("fp").agg(
         F.min("row_id").alias("group_row_id"),
         F.min("label").alias("lo"),
@@ -229,7 +234,7 @@ def label_conflict_rows(parsed: DataFrame) -> DataFrame:
 
 def conflicting_fingerprints(parsed: DataFrame) -> DataFrame:
     """One row per conflict group: first row id, size and distinct labels ascending."""
-    narrow = parsed.select("row_id", "label", fingerprint().alias("fp"))
+    narrow = parsed.select("row_id", "label", fingerprint_of(parsed).alias("fp"))
     groups = narrow.groupBy("fp").agg(
         F.min("row_id").alias("group_row_id"),
         F.count(F.lit(1)).alias("rows"),
@@ -242,7 +247,7 @@ def conflicting_fingerprints(parsed: DataFrame) -> DataFrame:
 
 def feature_duplicates(parsed: DataFrame) -> DataFrame:
     """Second and later rows of each non-conflict fingerprint group, with the group's first row."""
-    narrow = parsed.select("row_id", "label", fingerprint().alias("fp"))
+    narrow = parsed.select("row_id", "label", fingerprint_of(parsed).alias("fp"))
     groups = fingerprint_groups(narrow).where(~is_conflict() & (F.col("rows") > 1))
     return (
         narrow.join(groups.select("fp", "first_row_id"), "fp")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.operators import flags, parse
-from rowsmith.session import materialise, spread, work_path
+from rowsmith.session import is_materialised, materialise, spread, work_path
 from rowsmith.sources.tables import read_digit_rows, read_table
 
 
@@ -35,6 +35,35 @@ def kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flags.reject_clean(parsed(spark, tables_dir))
 
 
+# Columns of the flags table that the cleaning reports read.
+FLAG_COLUMNS = ("row_id", "file_id", "writer_id", "label", "missing", "out_of_range", "bad_label", "fp")
+
+
+def flagged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed rows with their three row flags and fingerprint, written once per application."""
+    return materialise(
+        spark, ("flagged", os.path.abspath(tables_dir)), lambda: flags.flag_and_fingerprint(parsed(spark, tables_dir))
+    )
+
+
+def flag_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The narrow flags table of every well-formed row: ids, label, row flags, fingerprint.
+
+    Group reports join each row back to its fingerprint group, so they read these
+    columns twice; a written table saves parsing the text and hashing the pixels
+    twice. When this application already wrote the full flagged table, its narrow
+    columns are read from it (the columnar scan skips the pixels); otherwise only
+    the narrow columns, a small fraction of the row width, are written.
+    """
+    if is_materialised(spark, ("flagged", os.path.abspath(tables_dir))):
+        return flagged_rows(spark, tables_dir).select(*FLAG_COLUMNS)
+    return materialise(
+        spark,
+        ("flag_columns", os.path.abspath(tables_dir)),
+        lambda: flags.flag_and_fingerprint(parsed(spark, tables_dir)).select(*FLAG_COLUMNS),
+    )
+
+
 def parse_digit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed table and the malformed-line quarantine; return the typed table."""
     raw = raw_rows(spark, tables_dir)
@@ -61,8 +90,7 @@ def reject_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
     one later jobs of the application (splits, training, scoring) read.
     """
     out = work_path(spark, "reject_digits")
-    flags.flag_and_fingerprint(parsed(spark, tables_dir)).write.mode("overwrite").parquet(out + "/flagged")
-    rows = spark.read.parquet(out + "/flagged")
+    rows = flagged_rows(spark, tables_dir)
     kept = materialise(spark, kept_key(tables_dir), lambda: flags.reject_clean(rows))
     flags.rejected_with_reasons(rows).write.mode("overwrite").parquet(out + "/rejected")
     rejected = spark.read.parquet(out + "/rejected")
@@ -76,31 +104,31 @@ def reject_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_with_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flags.rejected_with_reasons(parsed(spark, tables_dir))
+    return flags.rejected_with_reasons(flag_table(spark, tables_dir))
 
 
 def rejection_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flags.rejection_by_class(parsed(spark, tables_dir))
+    return flags.rejection_by_class(flag_table(spark, tables_dir))
 
 
 def rejection_by_writer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flags.rejection_by_writer(parsed(spark, tables_dir), read_table(spark, tables_dir, "writers"))
+    return flags.rejection_by_writer(flag_table(spark, tables_dir), read_table(spark, tables_dir, "writers"))
 
 
 def row_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flags.with_row_flags(parsed(spark, tables_dir)).select("row_id", "missing", "out_of_range", "bad_label")
+    return flag_table(spark, tables_dir).select("row_id", "missing", "out_of_range", "bad_label")
 
 
 def label_conflict_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flags.label_conflict_rows(parsed(spark, tables_dir))
+    return flags.label_conflict_rows(flag_table(spark, tables_dir))
 
 
 def conflicting_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flags.conflicting_fingerprints(parsed(spark, tables_dir))
+    return flags.conflicting_fingerprints(flag_table(spark, tables_dir))
 
 
 def feature_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flags.feature_duplicates(parsed(spark, tables_dir))
+    return flags.feature_duplicates(flag_table(spark, tables_dir))
 
 
 def class_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:

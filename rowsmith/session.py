@@ -96,6 +96,11 @@ def materialise(spark: SparkSession, key: tuple, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def is_materialised(spark: SparkSession, key: tuple) -> bool:
+    """Whether this application has already written the table named by `key`."""
+    return (spark.sparkContext.applicationId,) + key in _MATERIALISED
+
+
 _SHIPPED: set[str] = set()
 
 
