@@ -39,11 +39,14 @@ def kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 FLAG_COLUMNS = ("row_id", "file_id", "writer_id", "label", "missing", "out_of_range", "bad_label", "fp")
 
 
+def flagged_key(tables_dir: str) -> tuple:
+    """Names the written flagged table of a tables folder within an application."""
+    return ("flagged", os.path.abspath(tables_dir))
+
+
 def flagged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed rows with their three row flags and fingerprint, written once per application."""
-    return materialise(
-        spark, ("flagged", os.path.abspath(tables_dir)), lambda: flags.flag_and_fingerprint(parsed(spark, tables_dir))
-    )
+    return materialise(spark, flagged_key(tables_dir), lambda: flags.flag_and_fingerprint(parsed(spark, tables_dir)))
 
 
 def flag_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def flag_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns are read from it (the columnar scan skips the pixels); otherwise only
     the narrow columns, a small fraction of the row width, are written.
     """
-    if is_materialised(spark, ("flagged", os.path.abspath(tables_dir))):
+    if is_materialised(spark, flagged_key(tables_dir)):
         return flagged_rows(spark, tables_dir).select(*FLAG_COLUMNS)
     return materialise(
         spark,

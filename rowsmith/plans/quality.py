@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators import audit, parse, repair, stats
-from rowsmith.plans.cleaning import kept_rows, raw_rows
-from rowsmith.session import work_path
+from rowsmith.plans.cleaning import flagged_key, flagged_rows, kept_rows, raw_rows
+from rowsmith.session import is_materialised, work_path
 from rowsmith.sources.tables import read_table
 
 
@@ -16,7 +16,13 @@ def well_formed_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def features_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(row_id, features) of the well-formed lines, pixels parsed."""
+    """(row_id, features) of the well-formed lines, pixels parsed.
+
+    When this application has written the flagged table (same rows, same parsing),
+    the pixels are read from it instead of parsing the text cells again.
+    """
+    if is_materialised(spark, flagged_key(tables_dir)):
+        return flagged_rows(spark, tables_dir).select("row_id", "features")
     return parse.parsed_features(raw_rows(spark, tables_dir))
 
 
