@@ -668,6 +668,31 @@ WITH {KEPT_ROWS}
 SELECT row_id, label, list_transform(range(10), lambda k: CASE WHEN k = label THEN 1.0 ELSE 0.0 END) AS y FROM kept
 """
 
+# With no seed the cleaned rows keep file order: the first 1,000 by row_id are dev.
+SPLIT_ROWS = KEPT_ROWS + """,
+split_rows AS (
+    SELECT *, row_number() OVER (ORDER BY row_id) AS k,
+        CASE WHEN row_number() OVER (ORDER BY row_id) <= 1000 THEN 'dev' ELSE 'train' END AS split
+    FROM kept
+)"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {SPLIT_ROWS}
+SELECT row_id, split FROM split_rows
+"""
+
+ASSIGN_BATCHES_SQL = f"""
+WITH {SPLIT_ROWS}
+SELECT row_id, CAST((k - 1000 - 1) // 64 AS BIGINT) AS batch FROM split_rows WHERE split = 'train'
+"""
+
+DATASET_SHAPE_SQL = f"""
+WITH {SPLIT_ROWS}
+SELECT split, CAST(count(*) AS BIGINT) AS rows, CAST(max(len(f)) AS INTEGER) AS width,
+    CAST(count(DISTINCT label) AS BIGINT) AS classes
+FROM split_rows GROUP BY split
+"""
+
 # Query name -> reference SQL, for the tests and for callers who check a job.
 ORACLES = {
     "rejected_with_reasons": REJECTED_WITH_REASONS_SQL,
@@ -720,4 +745,7 @@ ORACLES = {
     "page_rows": PAGE_ROWS_SQL,
     "scale_features": SCALE_FEATURES_SQL,
     "one_hot_labels": ONE_HOT_LABELS_SQL,
+    "holdout_split": HOLDOUT_SPLIT_SQL,
+    "assign_batches": ASSIGN_BATCHES_SQL,
+    "dataset_shape": DATASET_SHAPE_SQL,
 }
