@@ -693,6 +693,61 @@ SELECT split, CAST(count(*) AS BIGINT) AS rows, CAST(max(len(f)) AS INTEGER) AS
 FROM split_rows GROUP BY split
 """
 
+def activated(z: str, act: str) -> str:
+    """A layer's activation applied to the list `z`, by the activation's name."""
+    return (
+        f"CASE {act} WHEN 'relu' THEN list_transform({z}, lambda v: greatest(v, 0.0)) "
+        f"WHEN 'tanh' THEN list_transform({z}, lambda v: tanh(v)) "
+        f"WHEN 'sigmoid' THEN list_transform({z}, lambda v: 1.0 / (1.0 + exp(-least(greatest(v, -250.0), 250.0)))) "
+        f"WHEN 'linear' THEN {z} "
+        f"WHEN 'softmax' THEN list_transform({z}, lambda v: exp(v - list_max({z})) "
+        f"/ list_sum(list_transform({z}, lambda u: exp(u - list_max({z}))))) END"
+    )
+
+
+# Forward pass of the cleaned rows under the first usable checkpoint (smallest run,
+# then epoch): a complete checkpoint of a run that passes the spec checks. Each
+# recursion step applies the previous layer's activation and the next weights.
+SCORED_ROWS = KEPT_ROWS + f""",
+complete AS ({CHECKPOINT_COMPLETENESS_SQL}),
+valid AS ({VALIDATE_RUN_SPEC_SQL}),
+ck AS (
+    SELECT c.run_id, c.epoch FROM complete c JOIN valid v USING (run_id)
+    WHERE c.complete AND v.valid ORDER BY c.run_id, c.epoch LIMIT 1
+),
+w AS (SELECT DISTINCT m.* FROM model_weights m JOIN ck USING (run_id, epoch)),
+w_rows AS (SELECT layer, i, list(value ORDER BY j) AS wr FROM w WHERE kind = 'W' GROUP BY layer, i),
+layers AS (
+    SELECT l.layer, l.wm, b.bv,
+        (SELECT activations FROM train_runs WHERE run_id = (SELECT run_id FROM ck))[l.layer] AS act
+    FROM (SELECT layer, list(wr ORDER BY i) AS wm FROM w_rows GROUP BY layer) l
+    JOIN (SELECT layer, list(value ORDER BY i) AS bv FROM w WHERE kind = 'b' GROUP BY layer) b USING (layer)
+),
+fwd AS (
+    WITH RECURSIVE step(row_id, label, layer, z, act) AS (
+        SELECT row_id, label, 0, list_transform(f, lambda v: v / 255.0), 'linear' FROM kept
+        UNION ALL
+        SELECT s.row_id, s.label, l.layer,
+            list_transform(range(len(l.wm)), lambda i: list_dot_product(l.wm[i + 1], {activated('s.z', 's.act')})
+                + l.bv[i + 1]),
+            l.act
+        FROM step s JOIN layers l ON l.layer = s.layer + 1
+    )
+    SELECT row_id, label, {activated('z', 'act')} AS probs FROM step
+    WHERE layer = (SELECT max(layer) FROM layers)
+)"""
+
+SCORE_PROBABILITIES_SQL = f"""
+WITH {SCORED_ROWS}
+SELECT row_id, probs FROM fwd
+"""
+
+PREDICT_DIGITS_SQL = f"""
+WITH {SCORED_ROWS},
+pred AS (SELECT row_id, label, CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS prediction FROM fwd)
+SELECT row_id, label, prediction, prediction = label AS correct FROM pred
+"""
+
 # Query name -> reference SQL, for the tests and for callers who check a job.
 ORACLES = {
     "rejected_with_reasons": REJECTED_WITH_REASONS_SQL,
@@ -748,4 +803,6 @@ ORACLES = {
     "holdout_split": HOLDOUT_SPLIT_SQL,
     "assign_batches": ASSIGN_BATCHES_SQL,
     "dataset_shape": DATASET_SHAPE_SQL,
+    "score_probabilities": SCORE_PROBABILITIES_SQL,
+    "predict_digits": PREDICT_DIGITS_SQL,
 }
