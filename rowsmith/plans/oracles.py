@@ -705,38 +705,58 @@ def activated(z: str, act: str) -> str:
     )
 
 
-# Forward pass of the cleaned rows under the first usable checkpoint (smallest run,
-# then epoch): a complete checkpoint of a run that passes the spec checks. Each
-# recursion step applies the previous layer's activation and the next weights.
-SCORED_ROWS = KEPT_ROWS + f""",
+# Complete checkpoints of runs that pass the spec checks.
+USABLE_CHECKPOINTS = f"""
 complete AS ({CHECKPOINT_COMPLETENESS_SQL}),
 valid AS ({VALIDATE_RUN_SPEC_SQL}),
-ck AS (
-    SELECT c.run_id, c.epoch FROM complete c JOIN valid v USING (run_id)
-    WHERE c.complete AND v.valid ORDER BY c.run_id, c.epoch LIMIT 1
+usable AS (
+    SELECT c.run_id, c.epoch FROM complete c JOIN valid v USING (run_id) WHERE c.complete AND v.valid
+)"""
+
+
+def forward(rows: str, checkpoints: str) -> str:
+    """CTEs ending in `fwd(run_id, epoch, row_id, label, split, probs)`: the rows of the
+    `rows` CTE (row_id, label, f, split) scored under each checkpoint of `checkpoints`.
+
+    Each recursion step applies the previous layer's activation and the next weights.
+    """
+    return f"""
+w AS (SELECT DISTINCT m.* FROM model_weights m JOIN {checkpoints} USING (run_id, epoch)),
+w_rows AS (
+    SELECT run_id, epoch, layer, i, list(value ORDER BY j) AS wr FROM w WHERE kind = 'W'
+    GROUP BY run_id, epoch, layer, i
 ),
-w AS (SELECT DISTINCT m.* FROM model_weights m JOIN ck USING (run_id, epoch)),
-w_rows AS (SELECT layer, i, list(value ORDER BY j) AS wr FROM w WHERE kind = 'W' GROUP BY layer, i),
 layers AS (
-    SELECT l.layer, l.wm, b.bv,
-        (SELECT activations FROM train_runs WHERE run_id = (SELECT run_id FROM ck))[l.layer] AS act
-    FROM (SELECT layer, list(wr ORDER BY i) AS wm FROM w_rows GROUP BY layer) l
-    JOIN (SELECT layer, list(value ORDER BY i) AS bv FROM w WHERE kind = 'b' GROUP BY layer) b USING (layer)
+    SELECT l.run_id, l.epoch, l.layer, l.wm, b.bv, t.activations[l.layer] AS act,
+        max(l.layer) OVER (PARTITION BY l.run_id, l.epoch) AS last_layer
+    FROM (SELECT run_id, epoch, layer, list(wr ORDER BY i) AS wm FROM w_rows GROUP BY run_id, epoch, layer) l
+    JOIN (SELECT run_id, epoch, layer, list(value ORDER BY i) AS bv FROM w WHERE kind = 'b'
+        GROUP BY run_id, epoch, layer) b USING (run_id, epoch, layer)
+    JOIN train_runs t ON t.run_id = l.run_id
 ),
 fwd AS (
-    WITH RECURSIVE step(row_id, label, layer, z, act) AS (
-        SELECT row_id, label, 0, list_transform(f, lambda v: v / 255.0), 'linear' FROM kept
+    WITH RECURSIVE step(run_id, epoch, row_id, label, split, layer, z, act, last_layer) AS (
+        SELECT c.run_id, c.epoch, r.row_id, r.label, r.split, 0, list_transform(r.f, lambda v: v / 255.0), 'linear',
+            (SELECT max(l.last_layer) FROM layers l WHERE l.run_id = c.run_id AND l.epoch = c.epoch)
+        FROM {rows} r, {checkpoints} c
         UNION ALL
-        SELECT s.row_id, s.label, l.layer,
+        SELECT s.run_id, s.epoch, s.row_id, s.label, s.split, l.layer,
             list_transform(range(len(l.wm)), lambda i: list_dot_product(l.wm[i + 1], {activated('s.z', 's.act')})
                 + l.bv[i + 1]),
-            l.act
-        FROM step s JOIN layers l ON l.layer = s.layer + 1
+            l.act, s.last_layer
+        FROM step s JOIN layers l ON l.run_id = s.run_id AND l.epoch = s.epoch AND l.layer = s.layer + 1
     )
-    SELECT row_id, label, {activated('z', 'act')} AS probs FROM step
-    WHERE layer = (SELECT max(layer) FROM layers)
+    SELECT run_id, epoch, row_id, label, split, {activated('z', 'act')} AS probs FROM step
+    WHERE layer = last_layer
 )"""
 
+
+SCORED_ROWS = KEPT_ROWS + f""",
+{USABLE_CHECKPOINTS},
+ck AS (SELECT run_id, epoch FROM usable ORDER BY run_id, epoch LIMIT 1),
+scored_input AS (SELECT row_id, label, f, NULL AS split FROM kept),
+{forward('scored_input', 'ck')}"""
+
 SCORE_PROBABILITIES_SQL = f"""
 WITH {SCORED_ROWS}
 SELECT row_id, probs FROM fwd
@@ -748,6 +768,32 @@ pred AS (SELECT row_id, label, CAST(list_position(probs, list_max(probs)) - 1 AS
 SELECT row_id, label, prediction, prediction = label AS correct FROM pred
 """
 
+CHECKPOINT_ACCURACY_SQL = f"""
+WITH {SPLIT_ROWS},
+{USABLE_CHECKPOINTS},
+{forward('split_rows', 'usable')},
+pred AS (SELECT run_id, epoch, split, label, list_position(probs, list_max(probs)) - 1 AS prediction FROM fwd)
+SELECT run_id, CAST(epoch AS INTEGER) AS epoch, split, CAST(count(*) AS BIGINT) AS rows,
+    CAST(count(*) FILTER (WHERE prediction = label) AS BIGINT) AS correct,
+    count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy
+FROM pred GROUP BY run_id, epoch, split
+"""
+
+CHECKPOINT_LOSS_SQL = f"""
+WITH {SPLIT_ROWS},
+{USABLE_CHECKPOINTS},
+ck AS (SELECT run_id, epoch FROM usable ORDER BY run_id, epoch LIMIT 1),
+train_rows AS (SELECT * FROM split_rows WHERE split = 'train'),
+{forward('train_rows', 'ck')},
+data AS (SELECT run_id, epoch, count(*) AS m, avg(-ln(probs[label + 1] + 1e-8)) AS data_loss FROM fwd
+    GROUP BY run_id, epoch),
+sq AS (SELECT sum(value * value) AS sq FROM w WHERE kind = 'W')
+SELECT d.run_id, CAST(d.epoch AS INTEGER) AS epoch, CAST(d.m AS BIGINT) AS m, d.data_loss,
+    t.l2 / (2 * d.m) * (SELECT sq FROM sq) AS penalty,
+    d.data_loss + t.l2 / (2 * d.m) * (SELECT sq FROM sq) AS loss
+FROM data d JOIN train_runs t USING (run_id)
+"""
+
 # Query name -> reference SQL, for the tests and for callers who check a job.
 ORACLES = {
     "rejected_with_reasons": REJECTED_WITH_REASONS_SQL,
@@ -805,4 +851,6 @@ ORACLES = {
     "dataset_shape": DATASET_SHAPE_SQL,
     "score_probabilities": SCORE_PROBABILITIES_SQL,
     "predict_digits": PREDICT_DIGITS_SQL,
+    "checkpoint_accuracy": CHECKPOINT_ACCURACY_SQL,
+    "checkpoint_loss": CHECKPOINT_LOSS_SQL,
 }
