@@ -794,6 +794,17 @@ SELECT d.run_id, CAST(d.epoch AS INTEGER) AS epoch, CAST(d.m AS BIGINT) AS m, d.
 FROM data d JOIN train_runs t USING (run_id)
 """
 
+CONFUSION_MATRIX_SQL = f"""
+WITH {SPLIT_ROWS},
+{USABLE_CHECKPOINTS},
+ck AS (SELECT run_id, epoch FROM usable ORDER BY run_id, epoch LIMIT 1),
+{forward('split_rows', 'ck')},
+pred AS (SELECT run_id, epoch, split, label, list_position(probs, list_max(probs)) - 1 AS prediction FROM fwd)
+SELECT run_id, CAST(epoch AS INTEGER) AS epoch, split, label, CAST(prediction AS INTEGER) AS prediction,
+    CAST(count(*) AS BIGINT) AS rows
+FROM pred GROUP BY run_id, epoch, split, label, prediction
+"""
+
 # Query name -> reference SQL, for the tests and for callers who check a job.
 ORACLES = {
     "rejected_with_reasons": REJECTED_WITH_REASONS_SQL,
@@ -853,4 +864,5 @@ ORACLES = {
     "predict_digits": PREDICT_DIGITS_SQL,
     "checkpoint_accuracy": CHECKPOINT_ACCURACY_SQL,
     "checkpoint_loss": CHECKPOINT_LOSS_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
 }
