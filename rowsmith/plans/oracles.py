@@ -714,12 +714,15 @@ usable AS (
 )"""
 
 
-def forward(rows: str, checkpoints: str) -> str:
-    """CTEs ending in `fwd(run_id, epoch, row_id, label, split, probs)`: the rows of the
-    `rows` CTE (row_id, label, f, split) scored under each checkpoint of `checkpoints`.
+def forward(rows: str, checkpoints: str, every_layer: bool = False) -> str:
+    """CTEs ending in `fwd(run_id, epoch, row_id, label, split, layer, z, probs)`: the rows
+    of the `rows` CTE (row_id, label, f, split) scored under each checkpoint of
+    `checkpoints`; the last layer only, or with `every_layer` each layer 1..L, where
+    `probs` is then that layer's activation.
 
     Each recursion step applies the previous layer's activation and the next weights.
     """
+    kept_layers = "layer >= 1" if every_layer else "layer = last_layer"
     return f"""
 w AS (SELECT DISTINCT m.* FROM model_weights m JOIN {checkpoints} USING (run_id, epoch)),
 w_rows AS (
@@ -746,8 +749,8 @@ fwd AS (
             l.act, s.last_layer
         FROM step s JOIN layers l ON l.run_id = s.run_id AND l.epoch = s.epoch AND l.layer = s.layer + 1
     )
-    SELECT run_id, epoch, row_id, label, split, {activated('z', 'act')} AS probs FROM step
-    WHERE layer = last_layer
+    SELECT run_id, epoch, row_id, label, split, layer, z, {activated('z', 'act')} AS probs FROM step
+    WHERE {kept_layers}
 )"""
 
 
@@ -805,6 +808,15 @@ SELECT run_id, CAST(epoch AS INTEGER) AS epoch, split, label, CAST(prediction AS
 FROM pred GROUP BY run_id, epoch, split, label, prediction
 """
 
+LAYER_OUTPUTS_SQL = f"""
+WITH {KEPT_ROWS},
+{USABLE_CHECKPOINTS},
+ck AS (SELECT run_id, epoch FROM usable ORDER BY run_id, epoch LIMIT 1),
+scored_input AS (SELECT row_id, label, f, NULL AS split FROM kept),
+{forward('scored_input', 'ck', every_layer=True)}
+SELECT row_id, CAST(layer AS INTEGER) AS layer, z, probs AS a FROM fwd
+"""
+
 # Query name -> reference SQL, for the tests and for callers who check a job.
 ORACLES = {
     "rejected_with_reasons": REJECTED_WITH_REASONS_SQL,
@@ -865,4 +877,5 @@ ORACLES = {
     "checkpoint_accuracy": CHECKPOINT_ACCURACY_SQL,
     "checkpoint_loss": CHECKPOINT_LOSS_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "layer_outputs": LAYER_OUTPUTS_SQL,
 }
