@@ -817,6 +817,22 @@ scored_input AS (SELECT row_id, label, f, NULL AS split FROM kept),
 SELECT row_id, CAST(layer AS INTEGER) AS layer, z, probs AS a FROM fwd
 """
 
+REVIEW_PREDICTIONS_SQL = f"""
+WITH {KEPT_ROWS},
+{USABLE_CHECKPOINTS},
+ck AS (SELECT run_id, epoch FROM usable ORDER BY run_id, epoch LIMIT 1),
+page AS (
+    SELECT * FROM (SELECT row_number() OVER (ORDER BY row_id) - 1 AS position, row_id, label, f FROM kept)
+    WHERE position < 100
+),
+scored_input AS (SELECT row_id, label, f, NULL AS split FROM page),
+{forward('scored_input', 'ck')},
+pred AS (SELECT row_id, CAST(list_position(probs, list_max(probs)) - 1 AS INTEGER) AS prediction FROM fwd)
+SELECT p.position, p.row_id, list_transform(range(28), lambda r: p.f[r * 28 + 1:r * 28 + 28]) AS image,
+    p.label, d.prediction, d.prediction = p.label AS correct
+FROM page p JOIN pred d USING (row_id)
+"""
+
 # Query name -> reference SQL, for the tests and for callers who check a job.
 ORACLES = {
     "rejected_with_reasons": REJECTED_WITH_REASONS_SQL,
@@ -878,4 +894,5 @@ ORACLES = {
     "checkpoint_loss": CHECKPOINT_LOSS_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "layer_outputs": LAYER_OUTPUTS_SQL,
+    "review_predictions": REVIEW_PREDICTIONS_SQL,
 }
