@@ -107,9 +107,9 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers of the session's cluster.
 
-    A zip of the package is written once per Spark application under the shared
-    work folder and added with addPyFile. Clusters that install the package on
-    their executors pay one small file per application.
+    Once per Spark application, the driver zips the package into a temporary folder of
+    its own and adds it with addPyFile, which sends it to the executors. Clusters that
+    install the package on their executors pay one small file per application.
     """
     import zipfile
 
@@ -119,9 +119,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    target = work_path(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "rowsmith.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="rowsmith-"), "rowsmith.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
