@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm.near_duplicates import near_duplicates
+from rowsmith.llm.packing import pack_documents
+from rowsmith.llm.quality import fit_quality, quality_score
 from rowsmith.llm.repeats import remove_repeats
 from rowsmith.llm.tables import read
 
+# Documents that score less are taken for junk.
+QUALITY_THRESHOLD = 0.3
+
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
@@ -19,3 +24,21 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How many words of every document repeat earlier passages, and a digest of what stays."""
     kept = remove_repeats(read(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def _held_out():
+    """Documents whose labels are kept for testing: every fifth by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, by a classifier that has not seen the held-out labels."""
+    docs = read(spark, tables_dir, "documents")
+    model = fit_quality(docs, read(spark, tables_dir, "labels").where(~_held_out()))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), quality_score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's token ids in training sequences of 2048."""
+    return pack_documents(read(spark, tables_dir, "documents"))
