@@ -110,7 +110,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     counts = (
-        texts.join(marks, "id").select("text", "label")
+        texts.join(marks.hint("merge"), "id").select("text", "label")  # labels grow with the texts, so neither side is sent whole
         .mapInArrow(_count, "feature long, bad long, good long")
         .groupBy("feature").agg(F.sum("bad"), F.sum("good"))
         .toPandas().to_numpy(dtype=np.float64)  # a row for each feature at most

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.llm.extract import extract_text
 from rowsmith.llm.near_duplicates import near_duplicates
 from rowsmith.llm.packing import pack_documents
 from rowsmith.llm.quality import fit_quality, quality_score
 from rowsmith.llm.repeats import remove_repeats
+from rowsmith.llm.shards import shard_documents
 from rowsmith.llm.tables import read
+from rowsmith.llm.url_rules import judge_urls
+from rowsmith.session import ship_package
 
 # Documents that score less are taken for junk.
 QUALITY_THRESHOLD = 0.3
@@ -42,3 +46,26 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's token ids in training sequences of 2048."""
     return pack_documents(read(spark, tables_dir, "documents"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = read(spark, tables_dir, "pages")
+    ship_package(spark)
+    return pages.select("page_id", "url", extract_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL rules allow each page, and by which rule."""
+    return judge_urls(read(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, one of 16 of nearly equal bytes, and its place there."""
+    placed = shard_documents(read(spark, tables_dir, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version",
+    )
