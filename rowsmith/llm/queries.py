@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.llm.decontaminate import find_leaks
 from rowsmith.llm.extract import extract_text
 from rowsmith.llm.near_duplicates import near_duplicates
+from rowsmith.llm.nearest import nearest
 from rowsmith.llm.packing import pack_documents
 from rowsmith.llm.quality import fit_quality, quality_score
 from rowsmith.llm.repeats import remove_repeats
@@ -69,3 +71,16 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version",
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it."""
+    return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, on components in whole 256ths."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read(spark, tables_dir, "embeddings").where(usable).select("vec_id", whole.alias("embedding"))
+    return nearest(vectors, F.col("vec_id") % 50 == 0).select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
