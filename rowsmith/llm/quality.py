@@ -20,6 +20,8 @@ FEATURES = 1 << 18
 # The ratios are counted over all labelled rows; the weights are fitted on so many of them.
 SAMPLE_ROWS = 6000
 PASSES = 12
+# Texts that score less are taken for junk.
+QUALITY_THRESHOLD = 0.3
 
 # Characters for n-grams of how a text is written: letters by case, digits as one, the rest as they are.
 _SHAPES = np.arange(256, dtype=np.uint64)

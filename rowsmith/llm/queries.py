@@ -10,16 +10,13 @@ from rowsmith.llm.extract import extract_text
 from rowsmith.llm.near_duplicates import near_duplicates
 from rowsmith.llm.nearest import nearest
 from rowsmith.llm.packing import pack_documents
-from rowsmith.llm.quality import fit_quality, quality_score
+from rowsmith.llm.quality import QUALITY_THRESHOLD, fit_quality, quality_score
 from rowsmith.llm.repeats import remove_repeats
 from rowsmith.llm.shards import shard_documents
 from rowsmith.llm.tables import read
 from rowsmith.llm.url_rules import judge_urls
 from rowsmith.session import ship_package
 
-# Documents that score less are taken for junk.
-QUALITY_THRESHOLD = 0.3
-
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
