@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.llm.tables import prepare
 from rowsmith.llm.words import hash_words, shingle_hashes
-from rowsmith.session import ship_package
 
 K1, B = 1.2, 0.75
 # Share of an item's own score that a passage must reach, and share of the word pairs of question and answer it must hold.
@@ -134,7 +134,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     than two words, match nothing. Repeated items are each reported.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
     parts = max(1, -(-items.count() // part_items))
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))

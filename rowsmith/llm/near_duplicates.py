@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.llm.components import connected_components
-from rowsmith.llm.tables import key_runs, written
+from rowsmith.llm.tables import key_runs, prepare, written
 from rowsmith.llm.words import hash_words, mix, shingle_hashes
-from rowsmith.session import ship_package
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -175,7 +174,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     than five words has one shingle, the whole; a null or blank text has none and is linked
     with nothing. Ids are unique integers. Other columns are not read.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = written(texts.mapInArrow(_describe, "id long, n_shingles long, high long, low long, keys array<long>"), "signatures")
     # Texts with equal sets are one class, so a text copied any number of times is compared once.

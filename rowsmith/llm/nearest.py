@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsmith.llm.tables import key_runs
-from rowsmith.session import ship_package
+from rowsmith.llm.tables import key_runs, prepare
 
 LEAF = 128
 # Vectors and queries that one task searches at a time.
@@ -116,7 +115,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", ve
     null or non-finite components, take no part. Vectors have one length and ids are unique
     integers. Sums are exact for whole numbers.
     """
-    ship_package(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
     rows = rows.where("size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     # Of equal vectors, only the k + 1 smallest ids can be in a result.

@@ -14,8 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.llm.tables import key_runs, written
-from rowsmith.session import ship_package
+from rowsmith.llm.tables import key_runs, prepare, written
 
 CAPACITY = 2048
 END_ID = 0
@@ -144,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: st
     sequence_id and offset (its place there). A null or empty text is the end id alone.
     `tokenizer_dir` defaults to the TOKENIZER_DIR environment variable.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     columns = "id long, piece int, start long, length long, ids_crc32 long"
     pieces = written(texts.mapInArrow(_cut(tokenizer_dir or os.environ["TOKENIZER_DIR"], capacity), columns), "pieces")

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.llm.tables import prepare
 from rowsmith.llm.words import hash_words, mix, shingle_hashes
-from rowsmith.session import ship_package
 
 # N-grams are hashed into this many features.
 FEATURES = 1 << 18
@@ -108,7 +108,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     labels without a document, take no part. With rows of one class only, or none, every
     text scores the same.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     counts = (

@@ -13,9 +13,8 @@ from rowsmith.llm.packing import pack_documents
 from rowsmith.llm.quality import QUALITY_THRESHOLD, fit_quality, quality_score
 from rowsmith.llm.repeats import remove_repeats
 from rowsmith.llm.shards import shard_documents
-from rowsmith.llm.tables import read
+from rowsmith.llm.tables import prepare, read
 from rowsmith.llm.url_rules import judge_urls
-from rowsmith.session import ship_package
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     pages = read(spark, tables_dir, "pages")
-    ship_package(spark)
+    prepare(spark)
     return pages.select("page_id", "url", extract_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 

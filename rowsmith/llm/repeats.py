@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowsmith.llm.tables import written
+from rowsmith.llm.tables import prepare, written
 from rowsmith.llm.words import hash_words, mix, shingle_hashes
-from rowsmith.session import ship_package
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 5
@@ -192,7 +191,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     for a null text), n_words and n_removed; columns of these names are replaced. Ids are
     unique integers. Texts of fewer than 20 words stay whole.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = texts.mapInArrow(_find_passages, "anchor long, content long, id long, start int, n int, twice boolean")
     same_anchor = Window.partitionBy("anchor")
@@ -213,7 +212,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = marks.select("id", F.explode(F.filter("marks", lambda m: m["how"] == NEW)).alias("m")).select("id", "m.start", "m.n")
     new = known.union(judged).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("sizes"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
-    keep = F.pandas_udf(_keep, "kept_text string, n_words long, n_removed long")
+    # Not deterministic, so that a filter on the result doesn't make Spark compute it twice.
+    keep = F.pandas_udf(_keep, "kept_text string, n_words long, n_removed long").asNondeterministic()
     kept = rows.join(new, "id", "left").withColumn("kept", keep(F.col("row")[text_col], "starts", "sizes"))
     names = [c for c in docs.columns if c not in ("kept_text", "n_words", "n_removed")]
     return kept.select(*(F.col("row")[c].alias(c) for c in names), "kept.*")

@@ -9,7 +9,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from rowsmith.session import ensure_checkpoint_dir
+from rowsmith.session import ensure_checkpoint_dir, ship_package
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make the package known to Python workers, and keep their batches small.
+
+    Spark sends 10,000 rows at a time, which for long texts takes hundreds of megabytes in
+    each worker. A batch size that the application was started with stays.
+    """
+    ship_package(spark)
+    if not spark.sparkContext.getConf().contains(BATCH_ROWS):
+        spark.conf.set(BATCH_ROWS, "2000")
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
