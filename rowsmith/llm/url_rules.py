@@ -15,12 +15,16 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.session import ship_package
+from rowsmith.llm.tables import prepare
+
 
 # Every machine gets the whole rule file, so there is a limit to it.
 MAX_RULES = 20_000_000
 
 
+_SENT: set[tuple[str, str]] = set()
+
+
 def write_rules(spark: SparkSession, rules: dict[str, str]) -> str:
     """Send the rules to every executor as a digest array and the rules' strings; returns their name.
 
@@ -30,6 +34,8 @@ def write_rules(spark: SparkSession, rules: dict[str, str]) -> str:
         raise ValueError(f"{len(rules)} rules; at most {MAX_RULES} fit the file that every machine maps into memory")
     names = sorted(rules, key=lambda r: xxhash.xxh64_intdigest(r))
     name = "url-rules-" + hashlib.sha256(json.dumps([[r, rules[r]] for r in names]).encode()).hexdigest()[:16]
+    if (spark.sparkContext.applicationId, name) in _SENT:
+        return name
     folder = tempfile.mkdtemp(prefix="rowsmith-")
     texts = [f"{rules[r]} {r}".encode() for r in names]
     np.save(os.path.join(folder, f"{name}-keys.npy"), np.array([xxhash.xxh64_intdigest(r) for r in names], dtype=np.uint64))
@@ -37,6 +43,7 @@ def write_rules(spark: SparkSession, rules: dict[str, str]) -> str:
     np.save(os.path.join(folder, f"{name}-texts.npy"), np.frombuffer(b"".join(texts), dtype=np.uint8))
     for part in ("keys", "ends", "texts"):
         spark.sparkContext.addFile(os.path.join(folder, f"{name}-{part}.npy"))
+    _SENT.add((spark.sparkContext.applicationId, name))
     return name
 
 
@@ -71,7 +78,7 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], url_col: str = "url", oth
     lies between the first "://" and the next "/", "?" or "#", with A-Z in lower case; the
     path ends before "?" or "#". A null URL, or one without "://", has an empty host and path.
     """
-    ship_package(urls.sparkSession)
+    prepare(urls.sparkSession)
     name = write_rules(urls.sparkSession, rules)
     lengths = sorted({len(r) - r.find("/") for r in rules if "/" in r} | {0 for r in rules if "/" not in r})
 

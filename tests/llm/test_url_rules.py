@@ -23,7 +23,8 @@ def test_longest_rule_wins(spark):
         None: ("", "", None, "allow"),
     }
     rows = spark.createDataFrame([(u, "clash", 1) for u in expected], "url string, host string, row int")
-    found = judge_urls(rows, RULES).collect()
+    assert judge_urls(rows, RULES).count() == len(expected)
+    found = judge_urls(rows, RULES).collect()  # the same rules again
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in found} == expected
     assert judge_urls(rows.limit(0), {}).count() == 0
 
