@@ -91,12 +91,19 @@ def gradient_sums(params, activations, x, labels, num_classes):
 
 
 def sgd_step(params, activations, x, labels, num_classes, lr: float, l2: float):
-    """One descent update from a batch; the L2 term divides by the batch's row count."""
-    m = len(labels)
+    """One descent update from a batch; the L2 term divides by the batch's row count.
+
+    The fresh gradient arrays are scaled in place: for wide layers the update is bound by
+    memory traffic, not by the products.
+    """
+    rate = lr / len(labels)
     sums = gradient_sums(params, activations, x, labels, num_classes)
     new = []
     for (w, b), (gw, gb) in zip(params, sums):
-        new.append((w - lr * (gw / m + (l2 / m) * w), b - lr * (gb / m)))
+        gw *= rate
+        w = w * (1.0 - rate * l2)
+        w -= gw
+        new.append((w, b - rate * gb))
     return new
 
 

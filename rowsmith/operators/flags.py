@@ -58,7 +58,7 @@ def out_of_range_flag(features="features", spec: TableSpec = DEFAULT_SPEC) -> Co
 
 def bad_label_flag(label="label", spec: TableSpec = DEFAULT_SPEC) -> Column:
     """Label missing or not one of the allowed classes (2.5 and 11 are bad, 3.0 is good)."""
-    return ~valid_label(F.col(label), spec.labels)
+    return ~valid_label(F.col(label) if isinstance(label, str) else label, spec.labels)
 
 
 ROW_FLAG_NAMES = ("missing", "out_of_range", "bad_label")

@@ -84,3 +84,26 @@ def file_ingest_report(files: DataFrame, raw: DataFrame, spec: TableSpec = DEFAU
         )
     )
     return out
+
+
+def ingest_lag(files: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per uploaded file: its lines and the spread of seconds between upload and their ingestion.
+
+    Lines loaded together share an ingest time, so they are counted per (file, time) first
+    and the exact median is taken over the times, weighted by their counts.
+    """
+    times = raw.groupBy("file_id", F.unix_micros("ingested_at").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    per_file = times.groupBy("file_id").agg(
+        F.sum("n").alias("lines"),
+        F.min("at").alias("first"),
+        F.percentile("at", 0.5, F.col("n")).alias("middle"),
+        F.max("at").alias("last"),
+    )
+    uploaded = F.unix_micros("uploaded_at")
+    return files.join(per_file, "file_id", "left").select(
+        "file_id",
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+        ((F.col("first") - uploaded) / 1e6).alias("min_lag_seconds"),
+        ((F.col("middle") - uploaded) / 1e6).alias("median_lag_seconds"),
+        ((F.col("last") - uploaded) / 1e6).alias("max_lag_seconds"),
+    )

@@ -255,6 +255,39 @@ def validate_run_spec(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
+def restart_plan(runs: DataFrame, clean: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Valid runs that stopped before they were done, with where each can restart.
+
+    `checkpoints` holds the (run_id, epoch) of complete checkpoints. A run is done when its
+    last pass was logged or saved, or when it reached its target. Each input is reduced to one
+    row per run before it is joined.
+    """
+    valid = validate_run_spec(runs).where("valid").select("run_id")
+    passes = runs.join(valid, "run_id", "left_semi").select("run_id", "max_epochs")
+
+    def per_run(epochs: DataFrame, latest: str, ended: str) -> DataFrame:
+        at_end = F.col("epoch") == F.col("max_epochs") - 1
+        return epochs.join(passes, "run_id").groupBy("run_id").agg(
+            F.max("epoch").cast("int").alias(latest), F.bool_or(at_end).alias(ended)
+        )
+
+    reached = run_summary(clean, runs).where("reached").select("run_id")
+    continued = runs.where(F.col("resumed_from") != F.col("run_id")).select(F.col("resumed_from").alias("run_id")).distinct()
+    stopped = (
+        passes.join(reached, "run_id", "left_anti")
+        .join(per_run(clean, "last_epoch", "logged_end"), "run_id", "left")
+        .join(per_run(checkpoints, "checkpoint_epoch", "saved_end"), "run_id", "left")
+        .where(~F.coalesce("logged_end", F.lit(False)) & ~F.coalesce("saved_end", F.lit(False)))
+        .join(continued.withColumn("continued", F.lit(True)), "run_id", "left")
+    )
+    next_epoch = F.coalesce(F.col("checkpoint_epoch") + 1, F.lit(0))
+    repeated = F.greatest(F.coalesce(F.col("last_epoch") - next_epoch + 1, F.lit(0)), F.lit(0))
+    return stopped.select(
+        "run_id", "last_epoch", "checkpoint_epoch", next_epoch.alias("next_epoch"),
+        repeated.alias("repeated_passes"), F.coalesce("continued", F.lit(False)).alias("continued"),
+    )
+
+
 def resume_chains(runs: DataFrame, clean: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Roots of restart chains, found by pointer doubling over parent links.
 

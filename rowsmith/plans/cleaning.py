@@ -136,3 +136,7 @@ def feature_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_exemplars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flags.class_exemplars(kept_rows(spark, tables_dir))
+
+
+def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse.ingest_lag(read_table(spark, tables_dir, "source_files"), read_digit_rows(spark, tables_dir))

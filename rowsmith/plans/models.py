@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.arrays import reshape
 from rowsmith.operators import model as ckpt
-from rowsmith.operators import sampling, scoring
-from rowsmith.plans.cleaning import kept_key, kept_rows
+from rowsmith.functions.cells import parse_cells, parse_number
+from rowsmith.operators import runlog, sampling, scoring
+from rowsmith.operators.flags import bad_label_flag
+from rowsmith.operators.parse import well_formed
+from rowsmith.plans.cleaning import kept_key, kept_rows, raw_rows
 from rowsmith.plans.quality import features_table
+from rowsmith.plans.runs import clean as clean_log
 from rowsmith.session import materialise, work_path
 from rowsmith.sources.tables import read_digit_rows, read_first_available as first_available, read_table, table_path
 from rowsmith.spec import DEFAULT_SPEC
@@ -96,6 +100,11 @@ def weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_weights")
 
 
+def all_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every saved parameter: those of finished runs and those kept to continue stopped runs."""
+    return weights(spark, tables_dir).unionByName(read_table(spark, tables_dir, "resume_weights"))
+
+
 def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "train_runs")
 
@@ -148,18 +157,23 @@ def layer_outputs(spark: SparkSession, tables_dir: str, run_id=None, epoch=None)
 
 
 def checkpoint_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dev and train accuracy of every usable checkpoint, scored together in few passes.
+    """Dev and train accuracy of every usable checkpoint."""
+    return accuracy_of(split_rows(spark, tables_dir), weights(spark, tables_dir), runs(spark, tables_dir))
+
+
+def accuracy_of(rows: DataFrame, saved: DataFrame, configs: DataFrame) -> DataFrame:
+    """Accuracy per usable checkpoint of `saved` and split of `rows`, scored together in few passes.
 
     Checkpoints are loaded one at a time and grouped so that the models broadcast
     in one pass stay under the parameter limit.
     """
-    usable = ckpt.usable_checkpoints(weights(spark, tables_dir), runs(spark, tables_dir)).orderBy("run_id", "epoch").collect()
-    rows = split_rows(spark, tables_dir)
+    spark = rows.sparkSession
+    usable = ckpt.usable_checkpoints(saved, configs).orderBy("run_id", "epoch").collect()
     results = []
     group, names, budget = [], [], 0
     groups = []
     for r in usable:
-        m = ckpt.load_model(weights(spark, tables_dir), runs(spark, tables_dir), r["run_id"], r["epoch"])
+        m = ckpt.load_model(saved, configs, r["run_id"], r["epoch"])
         size = ckpt.param_count(m.sizes)
         if group and budget + size > ckpt.MAX_PARAMS:
             groups.append((group, names))
@@ -212,3 +226,34 @@ def review_predictions(spark: SparkSession, tables_dir: str, run_id=None, epoch=
         F.col("label").cast("int").alias("label"), pred.cast("int").alias("prediction"),
         (pred == F.col("label")).alias("correct"),
     )
+
+
+def label_unlabelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a predicted digit for every intact image whose label is missing or invalid.
+
+    Intact means 784 pixels that all parse to 0..255. The model is the usable checkpoint with
+    the best dev accuracy (ties: smallest run, then epoch); without one the job fails.
+    """
+    saved, configs = all_weights(spark, tables_dir), runs(spark, tables_dir)
+    dev = split_rows(spark, tables_dir).where(F.col("split") == "dev")
+    best = accuracy_of(dev, saved, configs).orderBy(F.desc("accuracy"), "run_id", "epoch").first()
+    if best is None:
+        raise ValueError("no usable checkpoint to label rows with")
+    m = ckpt.load_model(saved, configs, best["run_id"], best["epoch"])
+    raw = raw_rows(spark, tables_dir).where(bad_label_flag(parse_number(F.col("label_text"))))
+    images = well_formed(raw).select("row_id", "label_text", parse_cells("cells").alias("features"))
+    intact = images.where(F.forall("features", lambda x: F.coalesce(x.between(DEFAULT_SPEC.lo, DEFAULT_SPEC.hi), F.lit(False))))
+    top = F.array_max("probs")
+    out = work_path(spark, "label_unlabelled_rows")
+    scoring.score(intact, m, keep=("label_text",)).select(
+        "row_id", "label_text", (F.array_position("probs", top) - 1).cast("int").alias("prediction"), top.alias("score"),
+        F.lit(best["run_id"]).cast("long").alias("run_id"), F.lit(best["epoch"]).cast("int").alias("epoch"),
+    ).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def restart_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs that stopped before they were done, with the checkpoint and pass to restart from."""
+    configs = runs(spark, tables_dir)
+    complete = ckpt.checkpoint_completeness(all_weights(spark, tables_dir), configs).where("complete")
+    return runlog.restart_plan(configs, clean_log(spark, tables_dir), complete.select("run_id", "epoch"))

@@ -833,6 +833,39 @@ SELECT p.position, p.row_id, list_transform(range(28), lambda r: p.f[r * 28 + 1:
 FROM page p JOIN pred d USING (row_id)
 """
 
+INGEST_LAG_SQL = """
+SELECT f.file_id, CAST(count(d.row_id) AS BIGINT) AS lines, min(lag) AS min_lag_seconds,
+    median(lag) AS median_lag_seconds, max(lag) AS max_lag_seconds
+FROM source_files f LEFT JOIN (
+    SELECT d.file_id, d.row_id, (epoch_us(d.ingested_at) - epoch_us(s.uploaded_at)) / 1e6 AS lag
+    FROM digit_rows d JOIN source_files s USING (file_id)
+) d USING (file_id)
+GROUP BY f.file_id
+"""
+
+ALL_CHECKPOINTS = f"""
+all_weights AS (SELECT * FROM model_weights UNION ALL BY NAME SELECT * FROM resume_weights),
+complete AS ({CHECKPOINT_COMPLETENESS_SQL.replace("FROM model_weights", "FROM all_weights")}),
+valid AS ({VALIDATE_RUN_SPEC_SQL})"""
+
+RESTART_PLAN_SQL = f"""
+WITH {RUN_RESULTS_ROWS},
+{ALL_CHECKPOINTS},
+saved AS (SELECT run_id, epoch FROM complete WHERE complete),
+stopped AS (
+    SELECT r.run_id, (SELECT max(epoch) FROM clean c WHERE c.run_id = r.run_id) AS last_epoch,
+        (SELECT max(epoch) FROM saved s WHERE s.run_id = r.run_id) AS checkpoint_epoch
+    FROM train_runs r JOIN valid v USING (run_id)
+    WHERE v.valid AND (r.run_id, r.max_epochs - 1) NOT IN (SELECT (run_id, epoch) FROM clean)
+        AND (r.run_id, r.max_epochs - 1) NOT IN (SELECT (run_id, epoch) FROM saved)
+        AND r.run_id NOT IN (SELECT run_id FROM run_results WHERE reached)
+)
+SELECT run_id, last_epoch, checkpoint_epoch, coalesce(checkpoint_epoch + 1, 0) AS next_epoch,
+    greatest(coalesce(last_epoch - coalesce(checkpoint_epoch, -1), 0), 0) AS repeated_passes,
+    EXISTS (SELECT 1 FROM train_runs o WHERE o.resumed_from = s.run_id AND o.run_id <> s.run_id) AS continued
+FROM stopped s
+"""
+
 # Query name -> reference SQL, for the tests and for callers who check a job.
 ORACLES = {
     "rejected_with_reasons": REJECTED_WITH_REASONS_SQL,
@@ -895,4 +928,6 @@ ORACLES = {
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "layer_outputs": LAYER_OUTPUTS_SQL,
     "review_predictions": REVIEW_PREDICTIONS_SQL,
+    "ingest_lag": INGEST_LAG_SQL,
+    "restart_plan": RESTART_PLAN_SQL,
 }

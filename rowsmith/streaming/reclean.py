@@ -151,12 +151,12 @@ def _current_records(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return base.join(latest.select("fp"), "fp", "left_anti").unionByName(fresh)
 
 
-def read_cleaned(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The cleaned table as of the last finished increment: (row_id, label, features)."""
+def read_cleaned(spark: SparkSession, table_dir: str, columns=("row_id", "label", "features")) -> DataFrame:
+    """The cleaned table as of the last finished increment."""
     current = _current_records(spark, table_dir)
     if current is None:
         raise FileNotFoundError(f"no finished increment under {table_dir}")
-    return current.select("row_id", "label", "features")
+    return current.select(*columns)
 
 
 def compact(spark: SparkSession, table_dir: str) -> None:
