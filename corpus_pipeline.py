@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept, and is written as a table before the
-next one reads it. All but the last return the columns of the documents.
+next one reads it. All but the last return the columns of the documents. Decisions on copies
+and benchmark leaks are made by doc_id: rows that repeat an id stay or go together, and a
+document without an id stays.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    copies = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

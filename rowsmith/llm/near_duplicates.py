@@ -172,7 +172,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     distinct five-word shingles, A-Z lower-cased), component_id (smallest id reachable over
     links, its own included) and kept (whether it is that smallest one). A text of fewer
     than five words has one shingle, the whole; a null or blank text has none and is linked
-    with nothing. Ids are unique integers. Other columns are not read.
+    with nothing. Ids are integers; rows that repeat an id are one document and share a
+    component. A row without an id joins the component of an equal set, is linked with nothing
+    else, and is kept if it has no component. Other columns are not read.
     """
     prepare(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -187,5 +189,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = connected_components(links).withColumnRenamed("node", "first_id")
     component = F.coalesce("component", "first_id")
     return members.join(found, "first_id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"),
+        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"),
     )

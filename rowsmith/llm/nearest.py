@@ -99,9 +99,10 @@ def _search_cells(k: int):
             asks, ids, rows = np.array(asks), np.array(ids, dtype=np.int64), np.array(rows, dtype=np.float64)
             if asks.all() or not asks.any():
                 continue
-            scores, found = search_block(rows[asks], ids[asks], rows[~asks], ids[~asks], k)
+            queries, first = np.unique(ids[asks], return_index=True)  # a repeated row asks once
+            scores, found = search_block(rows[asks][first], queries, rows[~asks], ids[~asks], k)
             there = scores > -np.inf
-            owners = np.repeat(ids[asks], there.sum(axis=1))
+            owners = np.repeat(queries, there.sum(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(found[there]), pa.array(scores[there])], names=["query_id", "id", "score"])
 
     return search
@@ -111,16 +112,18 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", ve
     """For each row where `is_query` holds, the k other rows with the highest inner products.
 
     Returns query_id, rank (from 1), the id column and score; ties go to the smaller id.
-    Fewer than k other rows give fewer results. Rows whose vector is null or empty, or has
-    null or non-finite components, take no part. Vectors have one length and ids are unique
-    integers. Sums are exact for whole numbers.
+    Fewer than k other rows give fewer results. Rows whose id is null, or whose vector is
+    null or empty or has null or non-finite components, take no part. Vectors have one length.
+    Ids are integers, each of one vector; rows that repeat count once. Sums are exact for whole
+    numbers.
     """
     prepare(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
-    rows = rows.where("size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    rows = rows.where("id is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     # Of equal vectors, only the k + 1 smallest ids can be in a result.
-    first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    candidates = rows.select("id", "vector", first.alias("n")).where(F.col("n") <= k + 1)
+    equal = Window.partitionBy("vector").orderBy("id")
+    candidates = rows.select("id", "vector", F.dense_rank().over(equal).alias("n"), F.lag("id").over(equal).alias("before"))
+    candidates = candidates.where((F.col("n") <= k + 1) & ~F.col("id").eqNullSafe(F.col("before")))
     counts = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, groups = (max(1, -(-n // most)) for n, most in zip(counts, (block_vectors, block_queries)))
     # Every group of queries meets every block of vectors in one cell.

@@ -26,6 +26,9 @@ ANCHOR_WORDS = 5
 # Different passages of one anchor that share an automaton; beyond, each window goes its own way.
 MAX_VARIANTS = 2000
 
+# A null id comes after all others.
+LAST_ID = (1 << 63) - 1
+
 # How the windows of a passage are judged: known to be new, by the automaton of their anchor, or one by one.
 NEW, BY_ANCHOR, BY_WINDOW = 0, 1, 2
 
@@ -95,26 +98,31 @@ def passages(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return least[starts], starts, counts, content, twice
 
 
+def _in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.take(np.lexsort((batch.column("version").to_numpy(), batch.column("id").to_numpy())))
+
+
 def _find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        batch = batch.take(np.argsort(batch.column(0).to_numpy()))
-        ids, parts = batch.column(0).to_numpy(), []
-        for i, _, _, _, words in hash_words(batch.column(1).to_pylist()):
+        batch = _in_order(batch)
+        ids, versions, parts = batch.column("id").to_numpy(), batch.column("version").to_numpy(), []
+        for i, _, _, _, words in hash_words(batch.column("text").to_pylist()):
             if len(words) >= WINDOW_WORDS:
                 anchors, starts, counts, content, twice = passages(words)
-                parts.append((anchors.view(np.int64), content.view(np.int64), np.full(len(starts), ids[i]), starts.astype(np.int32), counts.astype(np.int32), twice))
+                document = np.full(len(starts), ids[i]), np.full(len(starts), versions[i])
+                parts.append((anchors.view(np.int64), content.view(np.int64), *document, starts.astype(np.int32), counts.astype(np.int32), twice))
         if parts:
             columns = [np.concatenate(c) for c in zip(*parts)]
             # Of equal passages in a batch only the first can be the first of all.
             _, first = np.unique(columns[1], return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c[first]) for c in columns], names=["anchor", "content", "id", "start", "n", "twice"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[first]) for c in columns], names=["anchor", "content", "id", "version", "start", "n", "twice"])
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each passage that has to be compared, under the key of its shard."""
     for batch in batches:
-        batch = batch.take(np.argsort(batch.column("id").to_numpy()))
-        ids, marks = batch.column("id").to_pylist(), batch.column("marks").to_pylist()
+        batch = _in_order(batch)
+        ids, versions, marks = (batch.column(c).to_pylist() for c in ("id", "version", "marks"))
         rows, seen = [], set()
         for i, data, starts, ends, words in hash_words(batch.column("text").to_pylist()):
             for mark in sorted(marks[i], key=lambda m: m["start"]):
@@ -123,16 +131,16 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     continue
                 if mark["how"] == BY_ANCHOR:
                     key = shingle_hashes(words[at: at + WINDOW_WORDS], ANCHOR_WORDS).min().astype(np.int64)
-                    rows.append((key, ids[i], at, data[starts[at]: ends[at + n + WINDOW_WORDS - 2]]))
+                    rows.append((key, ids[i], versions[i], at, data[starts[at]: ends[at + n + WINDOW_WORDS - 2]]))
                     continue
                 keys = shingle_hashes(words[at: at + n + WINDOW_WORDS - 1], WINDOW_WORDS).view(np.int64)
                 for k, key in enumerate(keys.tolist(), at):
                     if key not in seen:
                         seen.add(key)
-                        rows.append((key, ids[i], k, data[starts[k]: ends[k + WINDOW_WORDS - 1]]))
+                        rows.append((key, ids[i], versions[i], k, data[starts[k]: ends[k + WINDOW_WORDS - 1]]))
         if rows:
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["shard", "id", "start", "words"])
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["shard", "id", "version", "start", "words"])
 
 
 def _judge_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +148,7 @@ def _judge_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     shard, automaton = None, None
     for batch in batches:
         new = []
-        for key, doc, start, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, doc, version, start, text in zip(*(c.to_pylist() for c in batch.columns)):
             if key != shard:
                 shard, automaton = key, SuffixAutomaton()
             matched = automaton.add(text.split())
@@ -149,10 +157,11 @@ def _judge_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 if length < WINDOW_WORDS:
                     since = k if since is None else since
                 elif since is not None:
-                    new.append((doc, start + since, k - since))
+                    new.append((doc, version, start + since, k - since))
                     since = None
         if new:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*new), (pa.int64(), pa.int32(), pa.int32()))], names=["id", "start", "n"])
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*new), kinds)], names=["id", "version", "start", "n"])
 
 
 def _keep_words(text: str | None, new: list[tuple[int, int]]) -> tuple[str | None, int, int]:
@@ -188,32 +197,36 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Earlier means in a document of a smaller id, or further ahead in the same document.
     Windows are judged on the texts as given, not on what is left of them. Returns the
     columns of `docs` with kept_text (the words that stay, joined by single blanks; null
-    for a null text), n_words and n_removed; columns of these names are replaced. Ids are
-    unique integers. Texts of fewer than 20 words stay whole.
+    for a null text), n_words and n_removed; columns of these names are replaced. Texts of
+    fewer than 20 words stay whole. Ids are integers; a null id comes after all others. Rows
+    that repeat an id and its text are one document and get one result; different texts of
+    one id are documents of their own, in the order of a hash.
     """
     prepare(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = texts.mapInArrow(_find_passages, "anchor long, content long, id long, start int, n int, twice boolean")
+    document = ["id", "version"]
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("id"), F.hash(text_col).alias("version")
+    texts = docs.select(*key, F.col(text_col).alias("text"))
+    found = texts.mapInArrow(_find_passages, "anchor long, content long, id long, version int, start int, n int, twice boolean")
     same_anchor = Window.partitionBy("anchor")
     first = (
         found.repartition("anchor")
-        .withColumn("place", F.row_number().over(Window.partitionBy("anchor", "content").orderBy("id", "start")))
+        .withColumn("place", F.row_number().over(Window.partitionBy("anchor", "content").orderBy(*document, "start")))
         .where("place = 1")
         .withColumn("variants", F.count("*").over(same_anchor))
     )
     how = F.when(F.col("variants") > max_variants, BY_WINDOW).when(F.expr("variants > 1 or twice"), BY_ANCHOR).otherwise(NEW)
     marks = written(
-        first.select("id", F.struct("start", "n", how.alias("how")).alias("mark")).groupBy("id").agg(F.collect_list("mark").alias("marks")),
+        first.select(*document, F.struct("start", "n", how.alias("how")).alias("mark")).groupBy(document).agg(F.collect_list("mark").alias("marks")),
         "passages",
     )
     asked = marks.where(F.exists("marks", lambda m: m["how"] != NEW))
-    cut = texts.join(asked, "id").mapInArrow(_cut_passages, "shard long, id long, start int, words binary")
-    judged = cut.repartition("shard").sortWithinPartitions("shard", "id", "start").mapInArrow(_judge_passages, "id long, start int, n int")
-    known = marks.select("id", F.explode(F.filter("marks", lambda m: m["how"] == NEW)).alias("m")).select("id", "m.start", "m.n")
-    new = known.union(judged).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("sizes"))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
+    cut = texts.join(asked, document).mapInArrow(_cut_passages, "shard long, id long, version int, start int, words binary")
+    judged = cut.repartition("shard").sortWithinPartitions("shard", *document, "start").mapInArrow(_judge_passages, "id long, version int, start int, n int")
+    known = marks.select(*document, F.explode(F.filter("marks", lambda m: m["how"] == NEW)).alias("m")).select(*document, "m.start", "m.n")
+    new = known.union(judged).groupBy(document).agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("sizes"))
+    rows = docs.select(*key, F.struct("*").alias("row"))
     # Not deterministic, so that a filter on the result doesn't make Spark compute it twice.
     keep = F.pandas_udf(_keep, "kept_text string, n_words long, n_removed long").asNondeterministic()
-    kept = rows.join(new, "id", "left").withColumn("kept", keep(F.col("row")[text_col], "starts", "sizes"))
+    kept = rows.join(new, document, "left").withColumn("kept", keep(F.col("row")[text_col], "starts", "sizes"))
     names = [c for c in docs.columns if c not in ("kept_text", "n_words", "n_removed")]
     return kept.select(*(F.col("row")[c].alias(c) for c in names), "kept.*")

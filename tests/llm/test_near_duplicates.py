@@ -60,3 +60,10 @@ def test_components_of_long_chain_and_star(spark):
     star = [(5, i) for i in range(200, 260)] + [(5, 5), (5, 200), (None, 5)]
     found = dict(connected_components(spark.createDataFrame(chain + star, "x long, y long")).collect())
     assert found == {i: 100 for i in range(100, 141)} | {5: 5} | {i: 5 for i in range(200, 260)}
+
+
+def test_null_and_repeated_ids(spark):
+    rows = [(4, text_of(1)), (4, text_of(1)), (9, text_of(1) + " end"), (None, text_of(1)), (None, text_of(2)), (None, None)]
+    found = near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)).collect()
+    expected = [(4, 4, True), (4, 4, True), (9, 4, False), (None, 4, False), (None, None, True), (None, None, True)]
+    assert sorted(str((r["doc_id"], r["component_id"], r["kept"])) for r in found) == sorted(map(str, expected))

@@ -35,3 +35,12 @@ def test_few_rows(spark):
         docs = spark.createDataFrame([(i, v, "x", 1) for i, v in rows[:n]], SCHEMA)
         found = nearest(docs, F.col("vec_id") % 10 == 0).collect()
         assert {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found} == brute_force(rows[:n])
+
+
+def test_null_ids_and_repeated_rows(spark):
+    """Rows without an id take no part; rows that repeat ask once and are found once."""
+    rows = [(i, [float(i % 7), 1.0]) for i in range(40)]
+    docs = spark.createDataFrame([(i, v, "x", 1) for i, v in rows + rows[:25] + rows[:5] + [(None, [99.0, 99.0])]], SCHEMA).repartition(3)
+    found = nearest(docs, F.col("vec_id") % 10 == 0).collect()
+    assert len(found) == 20
+    assert {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found} == brute_force(rows)

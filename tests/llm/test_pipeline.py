@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -19,3 +20,18 @@ def test_stages_narrow_the_corpus(spark, data_dir, rows):
         docs = after
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_null_and_repeated_rows(spark, data_dir):
+    """Rows without an id or a text, repeated rows and further columns pass every stage."""
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    some = docs.where("doc_id < 40")
+    docs = docs.union(some).union(some.withColumn("doc_id", F.lit(None).cast("long"))).union(some.withColumn("text", F.lit(None).cast("string")))
+    docs = docs.withColumns({name: F.lit("x") for name in ("id", "row", "kept", "kept_text", "n_words", "score", "item", "share")})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = corpus_pipeline.written(stage(spark, docs, folder), "stage")
+        assert after.columns == docs.columns and not after.isEmpty()
+        docs = after
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert packed.where("piece = 0").count() == docs.count()

@@ -61,3 +61,12 @@ def test_automaton_gives_matching_statistics():
             ending = [tuple(words[a:end]) for a in range(end)]
             assert matched[end - 1] == max([len(s) for s in ending if s in before], default=0)
             before.update(ending)
+
+
+def test_null_and_repeated_ids(spark):
+    """A null id comes last, a repeated row gets the result of the first, and texts of one id are told apart."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(n)) for x, n in (("a", 30), ("b", 25), ("c", 400)))
+    rows = [(None, f"{a} end"), (1, a), (1, a), (2, b), (2, f"{c} more"), (None, "short"), (None, None), (3, b), (None, c)]
+    found = remove_repeats(spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA).repartition(4)).collect()
+    expected = [(None, "end"), (1, a), (1, a), (2, b), (2, f"{c} more"), (None, "short"), (None, None), (3, ""), (None, "")]
+    assert sorted(map(str, ((r["doc_id"], r["kept_text"]) for r in found))) == sorted(map(str, expected))
