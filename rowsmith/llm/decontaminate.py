@@ -3,6 +3,7 @@ with block-max WAND by every passage, and confirmed on question and answer."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +17,21 @@ from rowsmith.llm.words import hash_words, shingle_hashes
 K1, B = 1.2, 0.75
 # Share of an item's own score that a passage must reach, and share of the word pairs of question and answer it must hold.
 LEAST_SCORE, LEAST_OVERLAP = 0.4, 0.5
+# Words that the answer part of an item has at least, up to half of the item.
+ANSWER_WORDS = 4
 BLOCK_ITEMS = 64
 # Items whose index is sent to every executor at a time; a larger benchmark is searched in parts.
 PART_ITEMS = 100_000
 
+# Punctuation and symbols beside a word; a run of them between blanks is a word of its own.
+_MARKS = re.compile(r"(?<!\S)((?:[^\w\s]|_)++)(?!\S)|(?:[^\w\s]|_)++")
+_SENTENCE_END = re.compile(r"[.?!:]\s+(?=\S)")
+
+
+def spaced(text: str | None) -> str:
+    """The text in one case, with blanks for the marks beside its words, so that what touches a word doesn't change it."""
+    return _MARKS.sub(r"\1 ", " ".join((text or "").casefold().split()))
+
 
 class ItemIndex:
     """Postings of word pairs, with the largest weight in each list and in each block of items.
@@ -31,13 +43,16 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.ids, self.parts = [], []
         pairs, longest = [], 2
-        for i, data, starts, ends, words in hash_words([text for _, text in items], lower=True):
+        for i, _, _, _, words in hash_words([spaced(text) for _, text in items]):
             if len(words) < 2:
                 continue
             found = shingle_hashes(words, 2)
             # The answer is the last sentence, or the second half where there is one sentence only.
-            stops = [k + 1 for k in range(len(words) - 1) if data[ends[k] - 1] in b".?!:"]
-            answer = stops[-1] if stops else len(words) // 2
+            # A short one takes in words before it: one or two pairs don't tell whether the answer is there.
+            half = len(words) // 2
+            stops = [m.end() for m in _SENTENCE_END.finditer(items[i][1])]
+            answer = len(words) - len(spaced(items[i][1][stops[-1]:]).split()) if stops else half
+            answer = max(1, min(answer, max(half, len(words) - ANSWER_WORDS)))
             self.ids.append(items[i][0])
             self.parts.append((np.unique(found[: answer - 1]), np.unique(found[answer - 1:])))
             pairs.append(found)
@@ -130,8 +145,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Returns a row for each document and item: the id column, the item column, score (1 for
     all of the item), question_overlap and answer_overlap (shares of their word pairs) and
-    first_word (where the passage starts). A-Z count as a-z. Null texts, and items of fewer
-    than two words, match nothing. Repeated items are each reported.
+    first_word (where the passage starts). Letters match in either case, and punctuation beside
+    a word counts as a blank. Null texts, and items of fewer than two words, match nothing. Repeated items are
+    each reported.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -146,7 +162,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, leaks = batch.column(0).to_pylist(), []
-                for i, _, _, _, words in hash_words(batch.column(1).to_pylist(), lower=True):
+                for i, _, _, _, words in hash_words(map(spaced, batch.column(1).to_pylist())):
                     leaks += [(ids[i], index.value.ids[item], *leak) for item, leak in index.value.leaks(words).items()]
                 if leaks:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*leaks)], names=["id", "item", "score", "question_overlap", "answer_overlap", "first_word"])

@@ -7,7 +7,7 @@ and hashed on the encoded bytes with numpy, without a Python object for each wor
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -60,7 +60,7 @@ def _hash_chunk(data: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray, np.nd
     return starts, ends, mix(hashes)
 
 
-def hash_words(texts: list[str | None], lower: bool = False) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+def hash_words(texts: Iterable[str | None], lower: bool = False) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray, np.ndarray]]:
     """For each text: its index, UTF-8 bytes, word starts, word ends and 64-bit word hashes.
 
     Null and blank texts have no words. `lower` hashes A-Z as a-z.

@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pytest
 
-from rowsmith.llm.decontaminate import ItemIndex, find_leaks
+from rowsmith.llm.decontaminate import ItemIndex, find_leaks, spaced
+from rowsmith.llm.words import hash_words
 
 
 def sentence(draw, n):
@@ -42,6 +43,22 @@ def test_finds_planted_items_only(spark, items, part_items):
     assert find_leaks(docs, tests.limit(0)).count() == 0 == find_leaks(docs.limit(0), tests).count()
 
 
+@pytest.mark.parametrize("answer", ["Seven.", "Number seven.", "It is the number seven."])
+@pytest.mark.parametrize("around", ["{}###", "{}Next text", "(**{}**)", "text:{}\u201d\u00a0more", "{}"])
+def test_finds_items_that_touch_other_text(answer, around):
+    """An item counts whatever stands beside its first and last word, however short the answer is."""
+    item = f"How many days has a week, when no holiday falls on any of them?\n{answer}"
+    index = ItemIndex([(5, item), (6, "+ - + = ?")])
+    [(_, _, _, _, words)] = hash_words([spaced("Some words before. " + around.format(item))])
+    assert list(index.leaks(words)) == [0]
+
+
+def test_letters_match_in_either_case():
+    item = "Élan à l'été, où êtes-vous né? Übergrößen, Öl, Ärger."
+    [(_, _, _, _, words)] = hash_words([spaced(item.upper())])
+    assert ItemIndex([(5, item)]).leaks(words)[0][:3] == pytest.approx((1, 1, 1))
+
+
 def test_search_equals_scoring_every_item(items):
     index, draw = ItemIndex(items * 3), random.Random(2)
     for _ in range(60):
