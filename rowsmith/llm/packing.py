@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterator
@@ -10,9 +9,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rowsmith.llm.tables import key_runs, prepare, written
 
@@ -23,25 +22,20 @@ SHARE_PIECES = 100_000
 # Pieces of up to this part of a sequence fill gaps; the larger ones are rounded up to so many sizes.
 SMALL_PART, SIZES = 3, 1024
 
-# How the tokenizer cuts text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 @lru_cache(maxsize=1)
-def tokenizer(folder: str) -> tiktoken.Encoding:
-    """The byte-level BPE of 50,256 ids, from its rank file."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+def tokenizer(folder: str) -> Tokenizer:
+    """The byte-level BPE of 50,257 ids, the special token's included."""
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
 
 def _cut(folder: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(folder).encode_to_numpy
+        encode = tokenizer(folder).encode
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encode(text, disallowed_special=()) if text else [], END_ID).astype("<u4")
+                ids = np.append(encode(text, add_special_tokens=False).ids if text else [], END_ID).astype("<u4")
                 first = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0
@@ -140,7 +134,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: st
     Longer documents are cut into full pieces, of which the first may be shorter; others stay
     whole. Returns a row for each piece: the id column, piece (from 0), start (the document's
     ids before it), length, ids_crc32 (of its ids as little-endian 32-bit numbers),
-    sequence_id and offset (its place there). A null or empty text is the end id alone.
+    sequence_id and offset (its place there). A null or empty text is the end id alone. The name
+    of a special token within a text gives that token's id.
     `tokenizer_dir` defaults to the TOKENIZER_DIR environment variable.
     """
     prepare(docs.sparkSession)
