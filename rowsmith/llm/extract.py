@@ -26,6 +26,7 @@ FURNITURE = frozenset(
     "respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 ARTICLE = frozenset(("html", "body", "article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that can hold a whole article.
 REGIONS = frozenset(("article", "body", "div", "main", "section", "td"))
 # Width of the smoothing over lines, and the share of the ratios' mean above which a line counts as content.
@@ -44,6 +45,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, whether it is left out
         self.lines: list[tuple[str, int, tuple[tuple[int, bool], ...], bool]] = []
+        self.articles: set[int] = set()
+        self.headings: set[int] = set()  # lines within h1 to h6
         self.text: list[str] = []
         self.tags = self.count = 0
 
@@ -51,6 +54,8 @@ class _Lines(HTMLParser):
         text = _BLANKS.sub(" ", "".join(self.text)).strip()
         if text:
             chain = tuple((n, tag in ARTICLE) for tag, n, _ in self.open if tag in REGIONS)
+            if any(tag in HEADINGS for tag, _, _ in self.open):
+                self.headings.add(len(self.lines))
             self.lines.append((text, self.tags, chain, bool(self.open) and self.open[-1][2]))
             self.tags = 0
         self.text = []
@@ -72,6 +77,8 @@ class _Lines(HTMLParser):
         if not out:
             marks = set(_WORDS.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
             out = tag in UNREAD or (tag == "header" and not in_article) or (tag not in ARTICLE and bool(marks & FURNITURE))
+        if tag in ("article", "main"):
+            self.articles.add(self.count)
         self.open.append((tag, self.count, out))
 
     def handle_endtag(self, tag: str) -> None:
@@ -99,6 +106,25 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= THRESHOLD * smooth.mean()
 
 
+def _widened(region: tuple[int, bool], chains: list[tuple[tuple[int, bool], ...]], articles: set[int], sizes: np.ndarray, fitting: np.ndarray) -> tuple[int, bool]:
+    """The article or main element around a region, or else the largest element that adds mostly fitting lines.
+
+    Titles and leads often stand beside the element with the body of an article.
+    """
+    around = next(chain[: chain.index(region) + 1] for chain in chains if region in chain)[::-1]
+    for element in around:
+        if element[0] in articles:
+            return element
+    inside = np.array([region in chain for chain in chains])
+    for element in around[1:]:
+        within = np.array([element in chain for chain in chains])
+        added = within & ~inside
+        if sizes[added & fitting].sum() < 0.5 * sizes[added].sum():
+            break
+        region, inside = element, within
+    return region
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by empty lines.
 
@@ -109,7 +135,8 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = [(text, tags, chain) for text, tags, chain, out in parser.lines if not out]
+    read = [k for k, (_, _, _, out) in enumerate(parser.lines) if not out]
+    lines = [parser.lines[k][:3] for k in read]
     if not lines:
         return ""
     sizes = np.array([len(text) for text, _, _ in lines], dtype=np.float64)
@@ -122,6 +149,9 @@ def main_text(html: str | None) -> str:
     # An element of one line is a paragraph, unless it is marked as an article.
     most = 0.9 * (sizes * content).sum()
     region = max((e for e, (size, count) in held.items() if size >= most and (count > 1 or e[1])), default=None)
+    if region is not None:
+        fitting = content | np.array([k in parser.headings for k in read])
+        region = _widened(region, [chain for _, _, chain in lines], parser.articles, sizes, fitting)
     return "\n\n".join(text for text, _, chain in lines if region is None or region in chain)
 
 

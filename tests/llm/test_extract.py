@@ -22,6 +22,15 @@ def test_article_without_furniture():
         assert main_text(page(f"{AROUND[0]}<{tag}>{ARTICLE}{AROUND[1]}</{tag}>")) == TEXT
 
 
+def test_title_and_lead_beside_a_nested_body():
+    """However long the body is, what stands before it in the article stays; a menu and a closing line around don't come in."""
+    body = [f"Paragraph {i} of the story goes on at some length, as such paragraphs do." for i in range(80)]
+    inner = f"<h1>The title</h1><p>A lead of one sentence, which says what it is about.</p><div class=body>{''.join(f'<p>{p}</p>' for p in body)}</div>"
+    text = "\n\n".join(["The title", "A lead of one sentence, which says what it is about.", *body])
+    for tag in ("article", "main", "div"):
+        assert main_text(page(f"<div><a>Home</a> <a>News</a> <a>Shop</a></div><{tag}>{inner}</{tag}><div><a>About</a> <a>Terms</a></div>")) == text
+
+
 def test_odd_pages(spark):
     """Null, empty, text only, unclosed tags, one long paragraph beside short ones, and no text."""
     long = "word " * 100_000
