@@ -18,13 +18,17 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text, whatever their ratio.
-UNREAD = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
-# Words in class, id or role that mark furniture of a page.
+UNREAD = frozenset("aside button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
+# Names in class, id or role that mark furniture of a page, alone or joined with each other and with words for a place or kind.
 FURNITURE = frozenset(
     "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form gdpr header login "
     "masthead menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promoted promotion recommended related reply replies "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+PLACES = frozenset(
+    "area articles bar block bottom box button buttons container count global group icons item items left links list main module panel posts primary right "
+    "secondary section site slot stories tools top unit wrapper".split()
+)
 ARTICLE = frozenset(("html", "body", "article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that can hold a whole article.
@@ -38,18 +42,33 @@ _WORDS = re.compile(r"[a-z]+")
 _CLOSED_BY = {"p": BLOCKS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
+def _is_furniture(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a whole name says so: site-footer does, has-sidebar and content-sidebar-wrap don't."""
+    names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
+    return any(words & FURNITURE and words <= FURNITURE | PLACES for words in (set(_WORDS.findall(name)) for name in names))
+
+
 class _Lines(HTMLParser):
     """Collects lines with their text, number of tags and enclosing regions."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, whether it is left out
+        # Elements that look like furniture, and those around each line, each main, the first article and the first h1.
+        self.marked: dict[int, str] = {}
+        self.line_marks: list[dict[int, str]] = []
+        self.main_marks: set[int] = set()
+        self.article_marks: dict[int, str] | None = None
+        self.title_marks: dict[int, str] | None = None
         self.lines: list[tuple[str, int, tuple[tuple[int, bool], ...], bool]] = []
         self.articles: set[int] = set()
         self.headings: set[int] = set()  # lines within h1 to h6
         self.text: list[str] = []
         self.tags = self.count = 0
 
+    def marks(self) -> dict[int, str]:
+        return {n: self.marked[n] for _, n, _ in self.open if n in self.marked} if self.marked else {}
+
     def end_line(self) -> None:
         text = _BLANKS.sub(" ", "".join(self.text)).strip()
         if text:
@@ -57,6 +76,7 @@ class _Lines(HTMLParser):
             if any(tag in HEADINGS for tag, _, _ in self.open):
                 self.headings.add(len(self.lines))
             self.lines.append((text, self.tags, chain, bool(self.open) and self.open[-1][2]))
+            self.line_marks.append(self.marks())
             self.tags = 0
         self.text = []
 
@@ -75,8 +95,17 @@ class _Lines(HTMLParser):
         out = bool(self.open) and self.open[-1][2]
         in_article = any(name in ("article", "main") for name, _, _ in self.open)
         if not out:
-            marks = set(_WORDS.findall(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
-            out = tag in UNREAD or (tag == "header" and not in_article) or (tag not in ARTICLE and bool(marks & FURNITURE))
+            out = tag in UNREAD or (tag == "header" and not in_article)
+        if not out:
+            furniture = tag == "form" or _is_furniture(attrs)
+            if tag == "main":
+                self.main_marks |= self.marks().keys()
+            elif tag == "article" and not furniture and self.article_marks is None:
+                self.article_marks = self.marks()
+            elif tag == "h1" and self.title_marks is None:
+                self.title_marks = self.marks()
+            if furniture and tag not in ARTICLE:
+                self.marked[self.count] = tag
         if tag in ("article", "main"):
             self.articles.add(self.count)
         self.open.append((tag, self.count, out))
@@ -97,6 +126,26 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
+    def read_lines(self) -> list[int]:
+        """The lines outside furniture.
+
+        What looks like furniture is the wrapper of the article if it holds a main element, or
+        most of the text and the first article (without any, the first h1). A form with most of
+        the text is one too. Where nothing else is left, all marked elements are read.
+        """
+        read = [k for k, (_, _, _, out) in enumerate(self.lines) if not out]
+        if not self.marked:
+            return read
+        held: dict[int, int] = {}
+        for k in read:
+            for n in self.line_marks[k]:
+                held[n] = held.get(n, 0) + len(self.lines[k][0])
+        most = sum(len(self.lines[k][0]) for k in read) / 2
+        first = self.article_marks if self.article_marks is not None else self.title_marks or {}
+        wrappers = self.main_marks | {n for n, size in held.items() if size > most and (n in first or self.marked[n] == "form")}
+        return [k for k in read if self.line_marks[k].keys() <= wrappers] or read
+
+
 def content_lines(ratios: np.ndarray) -> np.ndarray:
     """Which lines belong to the content cluster, by their smoothed ratios."""
     reach = np.arange(-3, 4)
@@ -135,7 +184,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    read = [k for k, (_, _, _, out) in enumerate(parser.lines) if not out]
+    read = parser.read_lines()
     lines = [parser.lines[k][:3] for k in read]
     if not lines:
         return ""

@@ -31,6 +31,16 @@ def test_title_and_lead_beside_a_nested_body():
         assert main_text(page(f"<div><a>Home</a> <a>News</a> <a>Shop</a></div><{tag}>{inner}</{tag}><div><a>About</a> <a>Terms</a></div>")) == text
 
 
+def test_wrappers_that_look_like_furniture():
+    """An article stays when what is around it has a sidebar, or is a form; a longer thread of comments beside it goes."""
+    # Comments made up for the test.
+    thread = "<section class=comment-list>" + "<article class=comment><p>A reader does not agree with this at all, and says so.</p></article>" * 30 + "</section>"
+    for tag in ("article", "main", "div"):
+        for wrapper in ("div class='content-sidebar-wrap'", "div class='page has-sidebar'", "div class='page sidebar'", "form method=post"):
+            assert main_text(page(f"<{wrapper}>{AROUND[0]}<{tag}>{ARTICLE}</{tag}>{AROUND[1]}</{wrapper.split()[0]}>")) == TEXT
+        assert main_text(page(f"<{tag}>{ARTICLE}</{tag}>{thread}")) == TEXT
+
+
 def test_odd_pages(spark):
     """Null, empty, text only, unclosed tags, one long paragraph beside short ones, and no text."""
     long = "word " * 100_000
