@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before kept, and is written as a table before the
 next one reads it. All but the last return the columns of the documents. Decisions on copies
-and benchmark leaks are made by doc_id: rows that repeat an id stay or go together, and a
-document without an id stays.
+and benchmark leaks are made for each row by a key of its own, so rows that repeat an id, or
+have none, are judged like all others.
 """
 
 from __future__ import annotations
@@ -25,10 +25,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality_score(docs, model) >= QUALITY_THRESHOLD)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """A written table of the documents, each as a struct `doc` with a `key` of its own."""
+    return written(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")), "keyed")
+
+
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates: that of the smallest id, or one without an id if none has any.
+
+    Of documents without words, one of each id stays.
+    """
+    rows = keyed(docs)
+    groups = near_duplicates(rows.select("key", "doc.text"), id_col="key").select("key", F.expr("if(n_shingles > 0, component_id, null)").alias("component"))
+    ids = rows.select("key", F.col("doc.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key")
+    kept = groups.join(ids, "key").groupBy("component", F.expr("if(component is null, doc_id, null)")).agg(first).select("key")
+    return rows.join(kept, "key", "left_semi").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +52,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = find_leaks(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    leaks = find_leaks(rows.select("key", "doc.text"), read(spark, sf_dir, "benchmark"), id_col="key").select("key").distinct()
+    return rows.join(leaks, "key", "left_anti").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,3 +35,16 @@ def test_null_and_repeated_rows(spark, data_dir):
         docs = after
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert packed.where("piece = 0").count() == docs.count()
+
+
+def test_copies_and_leaks_without_an_id_of_their_own(spark, data_dir):
+    """One row of each repeated or null-id group stays, and a leak goes whatever its id."""
+    folder = os.path.join(data_dir, "sf0.001")
+    item = spark.read.parquet(os.path.join(folder, "benchmark.parquet")).first()["text"]
+    texts = {name: " ".join(f"{name}{i}" for i in range(40)) for name in "abcd"}
+    rows = [(1, "a"), (1, "a"), (2, "b"), (None, "b"), (None, "c"), (None, "c"), (3, "d"), (4, None), (4, None)]
+    docs = spark.createDataFrame([(i, texts.get(name)) for i, name in rows], "doc_id long, text string")
+    kept = corpus_pipeline.keep_first_copies(spark, docs, folder).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame([(1, texts["a"]), (2, texts["b"]), (None, texts["c"]), (3, texts["d"]), (4, None)], docs.schema).collect()))
+    docs = spark.createDataFrame([(None, f"Before it. {item}"), (None, texts["a"]), (5, item), (5, texts["b"])], docs.schema)
+    assert {r["text"] for r in corpus_pipeline.drop_leaks(spark, docs, folder).collect()} == {texts["a"], texts["b"]}
