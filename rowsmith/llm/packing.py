@@ -5,15 +5,14 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rowsmith.llm.tables import key_runs, prepare, written
+from rowsmith.llm.tokens import token_ids
 
 CAPACITY = 2048
 END_ID = 0
@@ -23,19 +22,13 @@ SHARE_PIECES = 100_000
 SMALL_PART, SIZES = 3, 1024
 
 
-@lru_cache(maxsize=1)
-def tokenizer(folder: str) -> Tokenizer:
-    """The byte-level BPE of 50,257 ids, the special token's included."""
-    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-
-
 def _cut(folder: str, capacity: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(folder).encode
+        ids_of = token_ids(folder)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encode(text, add_special_tokens=False).ids if text else [], END_ID).astype("<u4")
+                ids = np.append(np.frombuffer(ids_of(text or ""), dtype="<u4"), np.uint32(END_ID))
                 first = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0
@@ -145,7 +138,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: st
     full = pieces.where(F.col("length") == capacity)
     rest = pieces.where(F.col("length") < capacity)
     shares = max(1, -(-rest.count() // share_pieces))
-    rest = rest.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)))
+    # Dealt by the row's place in the written table, so rows of one id or text are spread as well.
+    rest = rest.withColumn("share", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shares)))
     placed = rest.repartition("share").sortWithinPartitions("share").mapInArrow(_pack_shares(capacity), columns + ", sequence_id long, offset long")
     # A full piece is a sequence of its own.
     alone = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))

@@ -14,6 +14,7 @@ from rowsmith.llm.quality import QUALITY_THRESHOLD, fit_quality, quality_score
 from rowsmith.llm.repeats import remove_repeats
 from rowsmith.llm.shards import shard_documents
 from rowsmith.llm.tables import prepare, read
+from rowsmith.llm.token_counts import count_prefixes, total_tokens
 from rowsmith.llm.url_rules import judge_urls
 
 
@@ -46,6 +47,18 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(read(spark, tables_dir, "documents"))
 
 
+TOKEN_LIMIT = 1024
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tokens of every document, and whether they exceed a context of 1024."""
+    docs = read(spark, tables_dir, "documents")
+    # The size goes through as a column of the same row, so no join is needed.
+    counted = count_prefixes(docs, keep=["doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")])
+    counts = counted.select("doc_id", "n_bytes", total_tokens(F.col("counts")).alias("n_tokens"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     pages = read(spark, tables_dir, "pages")
