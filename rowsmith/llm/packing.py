@@ -28,7 +28,7 @@ def _cut(folder: str, capacity: int):
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(np.frombuffer(ids_of(text or ""), dtype="<u4"), np.uint32(END_ID))
+                ids = np.append(np.frombuffer(ids_of(text or ""), dtype=np.uint32), np.uint32(END_ID)).astype("<u4", copy=False)
                 first = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, end - capacity) if piece else 0

@@ -11,6 +11,7 @@ from rowsmith.llm.near_duplicates import near_duplicates
 from rowsmith.llm.nearest import nearest
 from rowsmith.llm.packing import pack_documents
 from rowsmith.llm.quality import QUALITY_THRESHOLD, fit_quality, quality_score
+from rowsmith.llm.ranked_search import rank_documents
 from rowsmith.llm.repeats import remove_repeats
 from rowsmith.llm.shards import shard_documents
 from rowsmith.llm.tables import prepare, read
@@ -93,3 +94,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = read(spark, tables_dir, "embeddings").where(usable).select("vec_id", whole.alias("embedding"))
     return nearest(vectors, F.col("vec_id") % 50 == 0).select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))

@@ -28,28 +28,12 @@ PAIRS = 1_000_000
 BATCH_CHARS = 4_000_000
 
 
-def _byte_letters() -> list[str]:
-    """The letter that stands for each byte in a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for themselves, the others for those from U+0100 on.
-    """
-    letters, spare = [], 0x100
-    for byte in range(256):
-        if 0x21 <= byte <= 0x7E or 0xA1 <= byte <= 0xAC or byte >= 0xAE:
-            letters.append(chr(byte))
-        else:
-            letters.append(chr(spare))
-            spare += 1
-    return letters
-
-
 class PrefixCounts:
     """The number of tokens of every prefix of a text, as the tokenizer of a file gives it."""
 
     def __init__(self, path: str, table_size: int = TABLE_PIECES):
         self.pieces = Pieces(path)
         self.table = PieceTable(self._piece_counts, table_size)
-        self._letters = dict(enumerate(_byte_letters()))
         self._vocab = self.pieces.tokenizer.get_vocab(with_added_tokens=False)
         sizes: dict[str, set[int]] = {}
         for token in self._vocab:
@@ -72,8 +56,7 @@ class PrefixCounts:
         if len(piece) == 3 and piece in ("'re", "'ve", "'ll"):
             # Cut off after its first letter, an ending is a mark and a letter.
             return np.array([1, 2, 1], dtype=np.int32).tobytes()
-        raw = piece.encode("utf-8")
-        text = raw.decode("latin-1").translate(self._letters)
+        text = self.pieces.spelled(piece)
         vocab, sizes, pairs = self._vocab, self._sizes, self._pairs
         last, counts = [""], [0]
         for end in range(1, len(text) + 1):
@@ -88,9 +71,9 @@ class PrefixCounts:
                         break
             else:
                 raise ValueError(f"no token ends at byte {end} of {piece!r}")
-        if len(raw) == len(piece):
+        if len(text) == len(piece):
             return np.array(counts[1:], dtype=np.int32).tobytes()
-        starts = (np.frombuffer(raw, dtype=np.uint8) & 0xC0) != 0x80
+        starts = (np.frombuffer(piece.encode("utf-8"), dtype=np.uint8) & 0xC0) != 0x80
         return np.array(counts[1:], dtype=np.int32)[np.append(starts[1:], True)].tobytes()
 
     def _plain_counts(self, text: str) -> np.ndarray:

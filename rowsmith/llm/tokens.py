@@ -9,35 +9,54 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
 # How a byte-level tokenizer with its own pattern cuts texts.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Limits of a worker's table. It starts anew when full; longer pieces are computed each time.
-TABLE_PIECES, PIECE_CHARS = 400_000, 48
+# Limits of a worker's table; longer pieces are computed each time.
+TABLE_PIECES, PIECE_CHARS = 1_200_000, 48
 
 
 class PieceTable(dict):
-    """What `compute` gives for a piece, kept for pieces of common length."""
+    """What `compute` gives for a piece, kept for pieces of common length.
+
+    When half of the room is full, only pieces that are used again are taken over.
+    """
 
     def __init__(self, compute: Callable[[str], bytes], size: int = TABLE_PIECES):
         super().__init__()
-        self.compute, self.size = compute, size
+        self.compute, self.half, self.older = compute, max(1, size // 2), {}
 
     def __missing__(self, piece: str) -> bytes:
-        value = self.compute(piece)
+        value = self.older.get(piece) or self.compute(piece)
         if len(piece) <= PIECE_CHARS:
-            if len(self) >= self.size:
+            if len(self) >= self.half:
+                self.older = dict(self)
                 self.clear()
             self[piece] = value
         return value
 
 
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, the others for those from U+0100 on.
+    """
+    letters, spare = [], 0x100
+    for byte in range(256):
+        if 0x21 <= byte <= 0x7E or 0xA1 <= byte <= 0xAC or byte >= 0xAE:
+            letters.append(chr(byte))
+        else:
+            letters.append(chr(spare))
+            spare += 1
+    return letters
+
+
 class Pieces:
     """Cuts texts exactly as the tokenizer of a file does.
 
@@ -59,6 +78,7 @@ class Pieces:
         self._names = regex.compile("|".join(map(regex.escape, names))) if names else None
         self._find = regex.compile(PATTERN).findall
         self._alike: set[str] = set()
+        self._letters = dict(enumerate(byte_letters()))
 
     def _own_cut(self, text: str) -> list[str]:
         return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
@@ -69,13 +89,17 @@ class Pieces:
         return self._find(sample) == self._own_cut(sample)
 
     def cut(self, text: str) -> list[str]:
-        new = set(text) - self._alike
-        if new:
+        if not text.isascii():
+            new = set(text) - self._alike
             self._alike.update(c for c in new if self._cut_alike(c))
             if not new <= self._alike:
                 return self._own_cut(text)
         return self._find(text)
 
+    def spelled(self, piece: str) -> str:
+        """The piece with a letter for each byte, as in the vocabulary."""
+        return piece.encode("utf-8").decode("latin-1").translate(self._letters)
+
     def parts(self, text: str) -> Iterator[tuple[str, str | None]]:
         """Each stretch of plain text with the special token after it, None at the end."""
         at = 0
@@ -90,16 +114,16 @@ class TokenIds:
 
     def __init__(self, path: str, table_size: int = TABLE_PIECES):
         self.pieces = Pieces(path)
-        encode = self.pieces.tokenizer.encode
-        self.table = PieceTable(lambda piece: np.array(encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes(), table_size)
+        merge, spelled = self.pieces.tokenizer.model.tokenize, self.pieces.spelled
+        self.table = PieceTable(lambda piece: array("I", [t.id for t in merge(spelled(piece))]).tobytes(), table_size)
 
     def __call__(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit numbers."""
+        """The ids as 32-bit numbers."""
         found = []
         for plain, special in self.pieces.parts(text):
             found.extend(map(self.table.__getitem__, self.pieces.cut(plain)))
             if special is not None:
-                found.append(self.pieces.special[special].to_bytes(4, "little"))
+                found.append(array("I", [self.pieces.special[special]]).tobytes())
         return b"".join(found)
 
 
