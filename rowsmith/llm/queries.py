@@ -17,6 +17,7 @@ from rowsmith.llm.shards import shard_documents
 from rowsmith.llm.tables import prepare, read
 from rowsmith.llm.token_counts import count_prefixes, total_tokens
 from rowsmith.llm.url_rules import judge_urls
+from rowsmith.llm.whitening import whiten
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,14 +89,24 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
 
 
+def _in_256ths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings without missing or infinite components, each in whole 256ths."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return read(spark, tables_dir, "embeddings").where(usable).select("vec_id", whole.alias("x"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, on components in whole 256ths."""
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = read(spark, tables_dir, "embeddings").where(usable).select("vec_id", whole.alias("embedding"))
+    vectors = _in_256ths(spark, tables_dir).select("vec_id", F.col("x").cast("array<double>").alias("embedding"))
     return nearest(vectors, F.col("vec_id") % 50 == 0).select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
 
 
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, on components in whole 256ths."""
+    return whiten(_in_256ths(spark, tables_dir))
+
+
 def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
