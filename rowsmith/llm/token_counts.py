@@ -9,8 +9,10 @@ first n characters take and where to cut it for a budget, without encoding it ag
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from rowsmith.llm.tables import prepare
-from rowsmith.llm.tokens import TABLE_PIECES, Pieces, PieceTable
+from rowsmith.llm.tokens import PIECE_CHARS, TABLE_PIECES, Pieces, PieceTable
 
 # Pairs of tokens of which a worker remembers whether they may stand side by side.
 PAIRS = 1_000_000
@@ -28,6 +30,15 @@ PAIRS = 1_000_000
 BATCH_CHARS = 4_000_000
 
 
+def _packed(counts: list[int]) -> bytes:
+    """One byte for each count where the piece is of common length, so below 256 tokens; else four."""
+    return bytes(counts) if len(counts) <= PIECE_CHARS else array("i", counts).tobytes()
+
+
+def _unpacked(packed: bytes, chars: int) -> np.ndarray:
+    return np.frombuffer(packed, dtype=np.uint8 if chars <= PIECE_CHARS else np.int32).astype(np.int32)
+
+
 class PrefixCounts:
     """The number of tokens of every prefix of a text, as the tokenizer of a file gives it."""
 
@@ -52,10 +63,10 @@ class PrefixCounts:
         return self._pairs[before, token]
 
     def _piece_counts(self, piece: str) -> bytes:
-        """The count at each character of a piece, as 32-bit numbers."""
+        """The count at each character of a piece."""
         if len(piece) == 3 and piece in ("'re", "'ve", "'ll"):
             # Cut off after its first letter, an ending is a mark and a letter.
-            return np.array([1, 2, 1], dtype=np.int32).tobytes()
+            return _packed([1, 2, 1])
         text = self.pieces.spelled(piece)
         vocab, sizes, pairs = self._vocab, self._sizes, self._pairs
         last, counts = [""], [0]
@@ -71,23 +82,26 @@ class PrefixCounts:
                         break
             else:
                 raise ValueError(f"no token ends at byte {end} of {piece!r}")
-        if len(text) == len(piece):
-            return np.array(counts[1:], dtype=np.int32).tobytes()
-        starts = (np.frombuffer(piece.encode("utf-8"), dtype=np.uint8) & 0xC0) != 0x80
-        return np.array(counts[1:], dtype=np.int32)[np.append(starts[1:], True)].tobytes()
+        if len(text) > len(piece):
+            ends = accumulate(1 if c < "\x80" else 2 if c < "\u0800" else 3 if c < "\U00010000" else 4 for c in piece)
+            counts = [0, *(counts[end] for end in ends)]
+        return _packed(counts[1:])
 
     def _plain_counts(self, text: str) -> np.ndarray:
         """Counts for 0 to len(text) characters of a text without special tokens."""
         counts = np.zeros(len(text) + 1, dtype=np.int32)
         pieces = self.pieces.cut(text)
         if pieces:
-            within = np.frombuffer(b"".join(map(self.table.__getitem__, pieces)), dtype=np.int32)
             sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
+            if sizes.max() <= PIECE_CHARS:
+                within = _unpacked(b"".join(map(self.table.__getitem__, pieces)), 1)
+            else:
+                within = np.concatenate([_unpacked(self.table[piece], len(piece)) for piece in pieces])
             whole = within[np.cumsum(sizes) - 1]
             counts[1:] = within + np.repeat(np.cumsum(whole) - whole, sizes)
             # The last of several blanks goes with what follows it; where the text ends, with those before.
             for run in self._blanks.finditer(text):
-                counts[run.end()] = counts[run.start()] + np.frombuffer(self.table[run.group()], dtype=np.int32)[-1]
+                counts[run.end()] = counts[run.start()] + _unpacked(self.table[run.group()], run.end() - run.start())[-1]
         return counts
 
     def __call__(self, text: str) -> np.ndarray:
