@@ -1,44 +1,12 @@
-"""Gradient descent over one training shard, run inside a Spark task.
-
-A *plan* (a plain dict, broadcast) lists the models to train and how: layer sizes,
-activations, learning-rate schedule, L2, batch size, the passes to run, when to
-check and log, and an optional stop target. The task reads its shard's rows as
-one Arrow table and returns Arrow rows:
-
-* ('metrics', model, epoch): [n_train, correct_train, loss_sum_train, n_dev,
-  correct_dev, loss_sum_dev, elapsed_seconds, squared_weight_sum]
-* ('params', model, epoch, layer, tensor, block): parameter values times the
-  shard's training row count, so shard results average by row weight when summed.
-
-With one shard this is exactly sequential mini-batch descent; the driver runs one
-pass per job and averages shards when the table needs more than one.
-"""
+"""One pass of gradient descent over one shard of the training rows, inside a Spark task."""
 
 from __future__ import annotations
 
-import time
-
 import numpy as np
 import pyarrow as pa
 
 from rowsmith.functions import network as nn
 
-BLOCK = 4096
-
-OUTPUT_SCHEMA = pa.schema([
-    ("kind", pa.string()),
-    ("model", pa.int32()),
-    ("epoch", pa.int32()),
-    ("layer", pa.int32()),
-    ("tensor", pa.string()),
-    ("block", pa.int32()),
-    ("n", pa.int64()),
-    ("values", pa.list_(pa.float64())),
-])
-OUTPUT_DDL = (
-    "kind string, model int, epoch int, layer int, tensor string, block int, n bigint, values array<double>"
-)
-
 
 def learning_rate(base: float, decay: str, epoch: int) -> float:
     """Rate used in pass `epoch` under a decay rule (none, compound or step)."""
@@ -67,77 +35,17 @@ def evaluate(params, activations, x, labels):
     return len(labels), correct, nn.data_loss_sum(probs, labels)
 
 
-def params_rows(model_idx: int, epoch: int, params, weight: int):
-    rows = []
-    for l, (w, b) in enumerate(params, start=1):
-        for tensor, values in (("W", w.ravel()), ("b", b)):
-            for blk in range(0, max(len(values), 1), BLOCK):
-                rows.append(("params", model_idx, epoch, l, tensor, blk // BLOCK, weight, (values[blk:blk + BLOCK] * weight).tolist()))
-    return rows
-
-
-def train_shard(table: pa.Table, plan: dict) -> pa.Table:
-    width = plan["width"]
-    labels = table.column("label").to_numpy().astype(np.int64)
-    row_ids = table.column("row_id").to_numpy().astype(np.int64)
-    is_dev = table.column("is_dev").to_numpy(zero_copy_only=False).astype(bool)
-    x = features_matrix(table.column("x"), width)
-    order = np.argsort(row_ids, kind="stable")
-    x, labels, row_ids, is_dev = x[order], labels[order], row_ids[order], is_dev[order]
-    xt, yt, idt = x[~is_dev], labels[~is_dev], row_ids[~is_dev]
-    xd, yd = x[is_dev], labels[is_dev]
-    out = []
-    for m in plan["models"]:
-        params = [(np.array(w, dtype=float), np.array(b, dtype=float)) for w, b in m["params"]]
-        acts = m["activations"]
-        classes = m["sizes"][-1]
-        start = time.perf_counter()
-        best = None
-        checks = 0
-        last_epoch = None
-        emitted = set()
-        for e in m["epochs"]:
-            lr = learning_rate(m["learning_rate"], m["decay"], e)
-            if len(yt):
-                if m["batch_size"] is None:
-                    params = nn.sgd_step(params, acts, xt, yt, classes, lr, m["l2"])
-                else:
-                    idx = nn.epoch_order(idt, m["seed"], e)
-                    bs = int(m["batch_size"])
-                    for s in range(0, len(idx), bs):
-                        sel = idx[s:s + bs]
-                        params = nn.sgd_step(params, acts, xt[sel], yt[sel], classes, lr, m["l2"])
-            last_epoch = e
-            logged = e in m["log_epochs"]
-            checked = e in m["check_epochs"]
-            if logged or checked:
-                nt, ct, lt = evaluate(params, acts, xt, yt)
-                nd, cd, ld = evaluate(params, acts, xd, yd)
-                elapsed = time.perf_counter() - start
-                out.append(("metrics", m["index"], e, 0, "", 0, 1,
-                            [nt, ct, lt, nd, cd, ld, elapsed, nn.squared_weights(params)]))
-                if logged and m.get("emit_logged", False):
-                    out.extend(params_rows(m["index"], e, params, max(len(yt), 1)))
-                    emitted.add(e)
-                if checked:
-                    checks += 1
-                    if m.get("keep_best"):
-                        dev_acc = cd / nd if nd else 0.0
-                        if dev_acc > 0 and (best is None or dev_acc > best[1]):
-                            best = (e, dev_acc, params)
-                    target = m.get("target")
-                    if target is not None:
-                        acc = (ct / nt if nt else 0.0) if m["target_on"] == "train" else (cd / nd if nd else 0.0)
-                        if acc >= target:
-                            break
-        if last_epoch is None:
-            continue
-        if last_epoch not in emitted:
-            out.extend(params_rows(m["index"], last_epoch, params, max(len(yt), 1)))
-        if m.get("keep_best"):
-            kept_epoch = best[0] if best is not None else last_epoch
-            kept = best[2] if best is not None else params
-            out.extend(params_rows(m["index"], -1 - kept_epoch, kept, max(len(yt), 1)))
-            out.append(("metrics", m["index"], -1, 0, "checks", 0, 1, [float(checks)]))
-    cols = list(zip(*out)) if out else [[] for _ in OUTPUT_SCHEMA.names]
-    return pa.Table.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, OUTPUT_SCHEMA)], schema=OUTPUT_SCHEMA)
+def shard_pass(step: dict, x: np.ndarray, labels: np.ndarray, row_ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """What one shard adds to a pass, to be summed over the shards and divided by all rows.
+
+    By batches, it is the model after the shard's own updates, times its rows. Without a batch
+    size, it is the sum of the rows' gradients.
+    """
+    params, activations, classes = step["params"], step["activations"], len(step["params"][-1][1])
+    if step["batch_size"] is None:
+        return nn.gradient_sums(params, activations, x, labels, classes)
+    order = nn.epoch_order(row_ids, step["seed"], step["epoch"])
+    for start in range(0, len(order), step["batch_size"]):
+        batch = order[start: start + step["batch_size"]]
+        params = nn.sgd_step(params, activations, x[batch], labels[batch], classes, step["rate"], step["l2"])
+    return [(w * len(labels), b * len(labels)) for w, b in params]

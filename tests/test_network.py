@@ -63,22 +63,13 @@ def test_scored_probabilities_sum_to_one(spark):
         assert sum(r["probs"]) == pytest.approx(1.0)
 
 
-def test_one_shard_descent_equals_a_sequential_loop():
+def test_learning_rates_by_decay_rule():
     from rowsmith.functions.descent import learning_rate
 
-    rng = np.random.default_rng(3)
-    x = rng.random((10, 2))
-    y = rng.integers(0, 2, 10)
-    ids = np.arange(10)
-    params = PARAMS
-    for e in range(3):
-        for s in range(0, 10, 4):
-            sel = nn.epoch_order(ids, 7, e)[s:s + 4]
-            params = nn.sgd_step(params, ACTS, x[sel], y[sel], 2, learning_rate(0.5, "compound", e), 0.01)
-    assert np.all(np.isfinite(params[0][0]))
     assert learning_rate(1.0, "compound", 10) == pytest.approx(0.956133, abs=1e-6)
     assert learning_rate(1.0, "step", 151) == pytest.approx(0.85)
     assert learning_rate(1.0, "step", 150) == 1.0
+    assert learning_rate(0.3, "none", 99) == 0.3
 
 
 def test_predictions_carry_their_own_label(spark):
