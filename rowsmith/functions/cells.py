@@ -22,12 +22,12 @@ MISSING_TOKENS = (
 )
 
 # Java regex: optional sign, ASCII digits with optional fraction (or a bare fraction),
-# optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INFINITY_PATTERN = r"^(?i)[+-]?inf(inity)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-PLAIN_DIGITS_PATTERN = r"^[0-9]{1,15}$"
-WHITESPACE_EDGES = r"^\s+|\s+$"
+# optional exponent. They end in \z, because $ also matches before a last line separator.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INFINITY_PATTERN = r"^(?i)[+-]?inf(inity)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+PLAIN_DIGITS_PATTERN = r"^[0-9]{1,15}\z"
+WHITESPACE_EDGES = r"^\s+|\s+\z"
 
 
 def _col(c) -> Column:
@@ -42,7 +42,7 @@ def trimmed(c) -> Column:
 def is_audit_missing(c) -> Column:
     """True when a raw cell counts as a missing value (null, blank or a missing token)."""
     c = _col(c)
-    return c.isNull() | c.rlike(r"^\s*$") | c.isin(*MISSING_TOKENS)
+    return c.isNull() | c.rlike(r"^\s*\z") | c.isin(*MISSING_TOKENS)
 
 
 def parses(c) -> Column:
@@ -67,8 +67,8 @@ def parse_number(c) -> Column:
     inf = F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
     return (
         # Plain digit runs, the common case, skip the trim.
-        F.when(raw.rlike(PLAIN_DIGITS_PATTERN), raw.cast("double"))
-        .when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+        F.when(raw.rlike(PLAIN_DIGITS_PATTERN), raw.try_cast("double"))
+        .when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
         .when(t.rlike(INFINITY_PATTERN), inf)
         .otherwise(F.lit(None).cast("double"))
     )

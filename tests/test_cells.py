@@ -18,6 +18,18 @@ def test_other_text_is_missing(spark):
     assert parse_all(spark, ["?", "1d", "1f", "0x1p3", "1,000", "1_000", "NaN", "", " ", "٣", None]) == [None] * 11
 
 
+def test_only_ascii_blanks_are_trimmed(spark):
+    """Every Unicode blank and line separator before and after a number, and between two."""
+    trimmed = " \t\n\x0b\f\r"
+    others = "\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2009\u2028\u2029\u202f\u205f\u3000\ufeff\x00"
+    for blank in trimmed + others:
+        texts = [f"12{blank}", f"{blank}12", f"1.5 {blank}", f"inf{blank}", f"1{blank}2"]
+        expected = [12.0, 12.0, 1.5, float("inf"), None] if blank in trimmed else [None] * 5
+        assert parse_all(spark, texts) == expected, repr(blank)
+        df = spark.createDataFrame([(texts,)], "cells array<string>")
+        assert df.select(parse_cells("cells")).first()[0] == expected, repr(blank)
+
+
 def test_row_fast_path_matches_cell_parser(spark):
     rows = [(["0", "12", "255"],), (["0", " 12", "?"],), (["0", None, "-0"],), (["007", "1", "2"],)]
     df = spark.createDataFrame(rows, "cells array<string>")
