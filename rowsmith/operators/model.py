@@ -126,6 +126,32 @@ def usable_checkpoints(weights: DataFrame, runs: DataFrame) -> DataFrame:
     return complete.join(valid, "run_id", "left_semi")
 
 
+# Parameters in a row of the packed table, about as many as an image has pixels.
+PACKED = 1024
+
+
+def packed_models(weights: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every usable checkpoint as few rows of consecutive parameters, packed by Spark.
+
+    Columns: run_id, epoch, part (from 0), layer_sizes, activations and `params`, which go
+    through the layers in order, each with the rows of W and then b. Repeated saves count once.
+    """
+    sizes, layer = F.col("layer_sizes"), F.col("layer")
+    inputs, outputs = F.element_at(sizes, layer).cast("long"), F.element_at(sizes, layer + 1).cast("long")
+    before = F.aggregate(
+        F.sequence(F.lit(1), layer), F.lit(0).cast("long"),
+        lambda total, k: total + F.when(k < layer, (F.element_at(sizes, k).cast("long") + 1) * F.element_at(sizes, k + 1)).otherwise(F.lit(0).cast("long")),
+    )
+    at = before + F.when(F.col("kind") == "W", F.col("i") * inputs + F.col("j")).otherwise(inputs * outputs + F.col("i"))
+    shapes = usable_checkpoints(weights, runs).join(runs.select("run_id", "layer_sizes", "activations"), "run_id")
+    placed = weights.join(shapes, ["run_id", "epoch"]).select("run_id", "epoch", "layer_sizes", "activations", at.alias("at"), "value")
+    packed = placed.groupBy("run_id", "epoch", F.floor(F.col("at") / PACKED).cast("int").alias("part")).agg(
+        F.first("layer_sizes").alias("layer_sizes"), F.first("activations").alias("activations"),
+        F.array_sort(F.collect_set(F.struct("at", "value"))).alias("params"),
+    )
+    return packed.withColumn("params", F.col("params.value"))
+
+
 def load_model(weights: DataFrame, runs: DataFrame, run_id: int, epoch: int) -> Model:
     """Gather one usable checkpoint into numpy arrays; an unusable one raises."""
     ok = usable_checkpoints(

@@ -7,8 +7,6 @@ and return a scan of what they wrote.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.operators import flags, parse
@@ -27,7 +25,7 @@ def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kept_key(tables_dir: str) -> tuple:
     """Names the written reject-cleaned table of a tables folder within an application."""
-    return ("kept", os.path.abspath(tables_dir))
+    return ("kept", tables_dir.rstrip("/"))
 
 
 def kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +39,7 @@ FLAG_COLUMNS = ("row_id", "file_id", "writer_id", "label", "missing", "out_of_ra
 
 def flagged_key(tables_dir: str) -> tuple:
     """Names the written flagged table of a tables folder within an application."""
-    return ("flagged", os.path.abspath(tables_dir))
+    return ("flagged", tables_dir.rstrip("/"))
 
 
 def flagged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +60,7 @@ def flag_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         return flagged_rows(spark, tables_dir).select(*FLAG_COLUMNS)
     return materialise(
         spark,
-        ("flag_columns", os.path.abspath(tables_dir)),
+        ("flag_columns", tables_dir.rstrip("/")),
         lambda: flags.flag_and_fingerprint(parsed(spark, tables_dir)).select(*FLAG_COLUMNS),
     )
 

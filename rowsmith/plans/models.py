@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, tables_dir: str, n_dev: int = 1000, n_train=None, seed=None) -> DataFrame:
     """Cleaned rows with their holdout split, materialised: (row_id, label, features, split)."""
-    key = ("splits", os.path.abspath(tables_dir), n_dev, n_train, seed)
+    key = ("splits", tables_dir.rstrip("/"), n_dev, n_train, seed)
     return materialise(spark, key, lambda: sampling.holdout_split(cleaned(spark, tables_dir), n_dev, n_train, seed))
 
 
@@ -162,33 +160,9 @@ def checkpoint_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accuracy_of(rows: DataFrame, saved: DataFrame, configs: DataFrame) -> DataFrame:
-    """Accuracy per usable checkpoint of `saved` and split of `rows`, scored together in few passes.
-
-    Checkpoints are loaded one at a time and grouped so that the models broadcast
-    in one pass stay under the parameter limit.
-    """
-    spark = rows.sparkSession
-    usable = ckpt.usable_checkpoints(saved, configs).orderBy("run_id", "epoch").collect()
-    results = []
-    group, names, budget = [], [], 0
-    groups = []
-    for r in usable:
-        m = ckpt.load_model(saved, configs, r["run_id"], r["epoch"])
-        size = ckpt.param_count(m.sizes)
-        if group and budget + size > ckpt.MAX_PARAMS:
-            groups.append((group, names))
-            group, names, budget = [], [], 0
-        group.append(m)
-        names.append((r["run_id"], r["epoch"]))
-        budget += size
-    if group:
-        groups.append((group, names))
-    schema = "run_id bigint, epoch int, split string, rows bigint, correct bigint, accuracy double"
-    for models, keys in groups:
-        for r in scoring.split_metrics(rows, models).collect():
-            run_id, epoch = keys[r["model"]]
-            results.append((run_id, epoch, r["split"], r["rows"], r["correct"], r["correct"] / r["rows"] if r["rows"] else None))
-    return spark.createDataFrame(results, schema)
+    """Accuracy per usable checkpoint of `saved` and split of `rows`; no parameter reaches the driver."""
+    counts = scoring.score_packed(rows, ckpt.packed_models(saved, configs))
+    return counts.withColumn("accuracy", F.col("correct") / F.col("rows"))
 
 
 def checkpoint_loss(spark: SparkSession, tables_dir: str, run_id=None, epoch=None) -> DataFrame:

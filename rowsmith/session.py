@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings this library is tuned for; a caller's session keeps its own values.
 RECOMMENDED_CONF = {
@@ -77,17 +78,35 @@ def spread(df, spark: SparkSession | None = None):
     return df
 
 
+def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern that hold a completely written table, in any file system Spark reads."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(pattern.rstrip("/") + "/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def input_version(spark: SparkSession, path: str) -> tuple:
+    """Changes whenever a file below `path` is added, removed or written anew."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 _MATERIALISED: dict = {}
 
 
+def _materialised_key(spark: SparkSession, key: tuple) -> tuple:
+    name, tables_dir, *rest = key
+    return (spark.sparkContext.applicationId, name, tables_dir, input_version(spark, f"{tables_dir}/digit_rows.parquet"), *rest)
+
+
 def materialise(spark: SparkSession, key: tuple, build) -> DataFrame:
-    """Write a derived table once per application and input, then scan it.
+    """Write a table derived from the digit rows once per application and input, then scan it.
 
-    `key` names the table and its inputs (its first item names the folder). Later
-    jobs of the same application read the written table instead of recomputing its
-    lineage; the write also cuts the lineage for recovery.
+    `key` holds the table's name, the folder of its input and its parameters. Later jobs of the
+    same application read the written table instead of recomputing its lineage, until the
+    input's files change; the write also cuts the lineage for recovery.
     """
-    full = (spark.sparkContext.applicationId,) + key
+    full = _materialised_key(spark, key)
     path = _MATERIALISED.get(full)
     if path is None:
         path = work_path(spark, key[0])
@@ -97,8 +116,8 @@ def materialise(spark: SparkSession, key: tuple, build) -> DataFrame:
 
 
 def is_materialised(spark: SparkSession, key: tuple) -> bool:
-    """Whether this application has already written the table named by `key`."""
-    return (spark.sparkContext.applicationId,) + key in _MATERIALISED
+    """Whether this application has already written the table named by `key` from the present input."""
+    return _materialised_key(spark, key) in _MATERIALISED
 
 
 _SHIPPED: set[str] = set()

@@ -9,30 +9,15 @@ so the table is always a finished state.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.operators.runlog import clean_log
+from rowsmith.session import finished_tables
 
-_SNAPSHOT = re.compile(r"^snapshot=(\d+)$")
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def snapshots(base: str) -> list[int]:
+def snapshots(spark: SparkSession, base: str) -> list[int]:
     """Numbers of the complete snapshots under base, ascending."""
-    root = _local(base)
-    if not os.path.isdir(root):
-        return []
-    done = []
-    for name in os.listdir(root):
-        m = _SNAPSHOT.match(name)
-        if m and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-            done.append(int(m.group(1)))
-    return sorted(done)
+    return sorted(int(path.rsplit("=", 1)[1]) for path in finished_tables(spark, f"{base}/snapshot=*"))
 
 
 def snapshot_path(base: str, number: int) -> str:
@@ -40,7 +25,7 @@ def snapshot_path(base: str, number: int) -> str:
 
 
 def read_current(spark: SparkSession, base: str) -> DataFrame | None:
-    done = snapshots(base)
+    done = snapshots(spark, base)
     return spark.read.parquet(snapshot_path(base, done[-1])) if done else None
 
 
@@ -48,7 +33,7 @@ def upsert(spark: SparkSession, new_rows: DataFrame, base: str, merge) -> DataFr
     """Merge new rows into the current snapshot with `merge(existing_or_None, new_rows)`."""
     current = read_current(spark, base)
     merged = merge(current, new_rows)
-    done = snapshots(base)
+    done = snapshots(spark, base)
     number = (done[-1] + 1) if done else 1
     out = snapshot_path(base, number)
     merged.write.mode("errorifexists").parquet(out)

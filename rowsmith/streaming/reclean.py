@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.operators import flags, parse
-from rowsmith.session import ensure_checkpoint_dir
+from rowsmith.session import ensure_checkpoint_dir, finished_tables
 from rowsmith.sources.tables import DIGIT_ROWS_SCHEMA
 from rowsmith.spec import DEFAULT_SPEC, TableSpec
 
@@ -93,21 +93,10 @@ def group_records(groups: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def _complete(root: str, pattern: re.Pattern) -> list[int]:
-    """Numbers of the finished folders (with a _SUCCESS marker) under root, ascending."""
-    local = _local(root)
-    if not os.path.isdir(local):
-        return []
-    found = []
-    for name in os.listdir(local):
-        m = pattern.match(name)
-        if m and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def _complete(spark: SparkSession, root: str, pattern: re.Pattern) -> list[int]:
+    """Numbers of the finished folders under root, ascending."""
+    names = (path.rsplit("/", 1)[1] for path in finished_tables(spark, f"{root}/*"))
+    return sorted(int(m.group(1)) for m in map(pattern.match, names) if m)
 
 
 def _batch_path(table_dir: str, batch_id: int) -> str:
@@ -120,12 +109,12 @@ def _base_path(table_dir: str, batch_id: int) -> str:
 
 def _records(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, list[DataFrame]]:
     """The newest finished base snapshot and the change folders written after it."""
-    bases = _complete(os.path.join(table_dir, "bases"), _BASE)
+    bases = _complete(spark, os.path.join(table_dir, "bases"), _BASE)
     base_id = bases[-1] if bases else -1
     base = spark.read.parquet(_base_path(table_dir, base_id)) if bases else None
     tail = [
         spark.read.parquet(_batch_path(table_dir, b))
-        for b in _complete(os.path.join(table_dir, "changes"), _BATCH)
+        for b in _complete(spark, os.path.join(table_dir, "changes"), _BATCH)
         if b > base_id
     ]
     return base, tail
@@ -161,8 +150,8 @@ def read_cleaned(spark: SparkSession, table_dir: str, columns=("row_id", "label"
 
 def compact(spark: SparkSession, table_dir: str) -> None:
     """Fold the change folders into a new base snapshot named after the newest batch."""
-    done = _complete(os.path.join(table_dir, "changes"), _BATCH)
-    bases = _complete(os.path.join(table_dir, "bases"), _BASE)
+    done = _complete(spark, os.path.join(table_dir, "changes"), _BATCH)
+    bases = _complete(spark, os.path.join(table_dir, "bases"), _BASE)
     if not done or (bases and bases[-1] >= done[-1]):
         return
     current = _current_records(spark, table_dir)

@@ -1,4 +1,7 @@
+import datetime
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from rowsmith.functions import network as nn
@@ -10,6 +13,10 @@ W1 = np.array([[1.0, -1.0], [0.5, 0.5]])
 W2 = np.eye(2)
 PARAMS = [(W1, np.zeros(2)), (W2, np.zeros(2))]
 ACTS = ["relu", "softmax"]
+TRAIN_RUNS = (
+    "run_id long, experiment string, layer_sizes array<int>, activations array<string>, learning_rate double, l2 double, batch_size int, mode string, max_epochs int, "
+    "log_interval int, target_accuracy double, target_on string, decay string, n_dev int, n_train int, shuffle_salt long, resumed_from long, submitted_at timestamp, notes string"
+)
 X = np.array([[1.0, 0.0], [0.0, 1.0]])
 Y = np.array([0, 1])
 
@@ -96,3 +103,31 @@ def test_confusion_counts_equal_a_brute_force_tally(spark):
         want[(split, label, int(p))] = want.get((split, label, int(p)), 0) + 1
     got = {(r["split"], r["label"], r["prediction"]): r["rows"] for r in scoring.confusion(rows, model).collect()}
     assert got == want
+
+
+def test_packed_checkpoints_score_like_their_models(spark):
+    """Checkpoints of two shapes, one saved twice and one incomplete; rows dealt to one and to many tasks."""
+    from rowsmith.operators import model as ckpt
+
+    rng = np.random.default_rng(8)
+    shapes = {1: ([4, 3, 2], ["tanh", "softmax"]), 2: ([4, 40, 30, 2], ["relu", "relu", "softmax"]), 3: ([4, 2], ["softmax"])}
+    T = datetime.datetime(2025, 1, 1)
+    runs = spark.createDataFrame(
+        [(r, "default", s, a, 0.1, 0.0, 64, "mini-batch", 5, 1, None, None, "none", 5, None, None, None, T, None) for r, (s, a) in shapes.items()], TRAIN_RUNS,
+    )
+    models = {(r, e): Model(tuple(s), tuple(a), tuple(nn.he_init(s, 10 * r + e))) for r, (s, a) in shapes.items() for e in range(2)}
+    frames = [ckpt.model_rows(m, r, e) for (r, e), m in models.items()]
+    frames[-1] = frames[-1].iloc[:-1]
+    weights = spark.createDataFrame(pd.concat([*frames, frames[0]], ignore_index=True)).repartition(7)
+    data = [(i, int(rng.integers(2)), "dev" if i % 4 == 0 else "train", (rng.random(4) * 255).tolist()) for i in range(300)]
+    rows = spark.createDataFrame(data, "row_id long, label int, split string, features array<double>").repartition(5)
+    want = set()
+    for (r, e), m in models.items():
+        for split in ("dev", "train"):
+            part = [d for d in data if d[2] == split]
+            right = nn.predict(nn.forward(m.params, m.activations, np.array([d[3] for d in part]) / 255)[-1][1]) == [d[1] for d in part]
+            want.add((r, e, split, len(part), int(right.sum())))
+    want = {w for w in want if w[:2] != (3, 1)}
+    packed = ckpt.packed_models(weights, runs)
+    for held in (1000, 40):
+        assert {tuple(r) for r in scoring.score_packed(rows, packed, held).collect()} == want

@@ -66,7 +66,7 @@ def test_restart_skips_finished_increments(spark, tmp_path):
     raw_table(spark, INCREMENTS[0], 2).write.mode("append").parquet(landing)
     reclean.run_increment(spark, landing, table, spec=SPEC)
     # Nothing new has landed: a restart writes no further change folder.
-    before = reclean._complete(table + "/changes", reclean._BATCH)
+    before = reclean._complete(spark, table + "/changes", reclean._BATCH)
     again = reclean.run_increment(spark, landing, table, spec=SPEC)
-    assert reclean._complete(table + "/changes", reclean._BATCH) == before
+    assert reclean._complete(spark, table + "/changes", reclean._BATCH) == before
     assert as_set(again) == batch_clean(spark, INCREMENTS[0])
