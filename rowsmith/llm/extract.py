@@ -29,6 +29,8 @@ PLACES = frozenset(
     "area articles bar block bottom box button buttons container count global group icons item items left links list main module panel posts primary right "
     "secondary section site slot stories tools top unit wrapper".split()
 )
+# Of these, the names that mark furniture whatever else a name says, as reader-comments does.
+ALWAYS = frozenset("ad ads advert advertisement comment comments cookie cookies disqus footer newsletter promo sidebar sponsor sponsored".split())
 ARTICLE = frozenset(("html", "body", "article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that can hold a whole article.
@@ -42,10 +44,11 @@ _WORDS = re.compile(r"[a-z]+")
 _CLOSED_BY = {"p": BLOCKS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
 
-def _is_furniture(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether a whole name says so: site-footer does, has-sidebar and content-sidebar-wrap don't."""
+def _is_furniture(attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+    """Whether a name says so, and whether it may as well describe a page around an article, as has-sidebar does."""
     names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split()
-    return any(words & FURNITURE and words <= FURNITURE | PLACES for words in (set(_WORDS.findall(name)) for name in names))
+    found = [words for words in (set(_WORDS.findall(name)) for name in names) if words & ALWAYS or (words & FURNITURE and words <= FURNITURE | PLACES)]
+    return bool(found), all(words & ALWAYS == {"sidebar"} and not words <= FURNITURE | PLACES for words in found)
 
 
 class _Lines(HTMLParser):
@@ -54,19 +57,19 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, whether it is left out
-        # Elements that look like furniture, and those around each line, each main, the first article and the first h1.
-        self.marked: dict[int, str] = {}
-        self.line_marks: list[dict[int, str]] = []
+        # Elements that look like furniture (and whether they wrap the article if they hold most of the text), and those around each line, each main, the first article and the first h1.
+        self.marked: dict[int, bool] = {}
+        self.line_marks: list[dict[int, bool]] = []
         self.main_marks: set[int] = set()
-        self.article_marks: dict[int, str] | None = None
-        self.title_marks: dict[int, str] | None = None
+        self.article_marks: dict[int, bool] | None = None
+        self.title_marks: dict[int, bool] | None = None
         self.lines: list[tuple[str, int, tuple[tuple[int, bool], ...], bool]] = []
         self.articles: set[int] = set()
         self.headings: set[int] = set()  # lines within h1 to h6
         self.text: list[str] = []
         self.tags = self.count = 0
 
-    def marks(self) -> dict[int, str]:
+    def marks(self) -> dict[int, bool]:
         return {n: self.marked[n] for _, n, _ in self.open if n in self.marked} if self.marked else {}
 
     def end_line(self) -> None:
@@ -97,7 +100,7 @@ class _Lines(HTMLParser):
         if not out:
             out = tag in UNREAD or (tag == "header" and not in_article)
         if not out:
-            furniture = tag == "form" or _is_furniture(attrs)
+            furniture, wraps = (True, True) if tag == "form" else _is_furniture(attrs)
             if tag == "main":
                 self.main_marks |= self.marks().keys()
             elif tag == "article" and not furniture and self.article_marks is None:
@@ -105,7 +108,7 @@ class _Lines(HTMLParser):
             elif tag == "h1" and self.title_marks is None:
                 self.title_marks = self.marks()
             if furniture and tag not in ARTICLE:
-                self.marked[self.count] = tag
+                self.marked[self.count] = wraps
         if tag in ("article", "main"):
             self.articles.add(self.count)
         self.open.append((tag, self.count, out))
@@ -131,7 +134,7 @@ class _Lines(HTMLParser):
 
         What looks like furniture is the wrapper of the article if it holds a main element, or
         most of the text and the first article (without any, the first h1). A form with most of
-        the text is one too. Where nothing else is left, all marked elements are read.
+        the text is one too. A page of nothing but furniture has no lines.
         """
         read = [k for k, (_, _, _, out) in enumerate(self.lines) if not out]
         if not self.marked:
@@ -142,8 +145,8 @@ class _Lines(HTMLParser):
                 held[n] = held.get(n, 0) + len(self.lines[k][0])
         most = sum(len(self.lines[k][0]) for k in read) / 2
         first = self.article_marks if self.article_marks is not None else self.title_marks or {}
-        wrappers = self.main_marks | {n for n, size in held.items() if size > most and (n in first or self.marked[n] == "form")}
-        return [k for k in read if self.line_marks[k].keys() <= wrappers] or read
+        wrappers = self.main_marks | {n for n, size in held.items() if size > most and (n in first or self.marked[n])}
+        return [k for k in read if self.line_marks[k].keys() <= wrappers]
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:

@@ -41,6 +41,20 @@ def test_wrappers_that_look_like_furniture():
         assert main_text(page(f"<{tag}>{ARTICLE}</{tag}>{thread}")) == TEXT
 
 
+def test_furniture_inside_an_article():
+    """Names that say more than the kind of furniture, around text made up for the test."""
+    names = "reader-comments user-comments comment-body disqus_thread comments-wrap entry-comments sidebar-inner site-footer-inner google-ad sponsored-content".split()
+    for name in names:
+        for kind in ("class", "id"):
+            assert main_text(page(f"<article>{ARTICLE}<div {kind}={name}><p>Some text that is not part of the story.</p></div></article>")) == TEXT, name
+    assert main_text(page(f"<article><header class=article-header><h1>A title &amp; more</h1></header><div class='entry has-sidebar'>{ARTICLE.split('</h1>')[1]}</div></article>")) == TEXT
+
+
+def test_pages_of_furniture_only():
+    assert main_text(page("<div class=cookie-notice><p>We use cookies to make this site work.</p></div>")) == ""
+    assert main_text(page("<div class=menu><a>Home</a><a>News</a></div><div class=footer>All rights</div>")) == ""
+
+
 def test_odd_pages(spark):
     """Null, empty, text only, unclosed tags, one long paragraph beside short ones, and no text."""
     long = "word " * 100_000
