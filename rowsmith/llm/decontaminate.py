@@ -115,10 +115,18 @@ class ItemIndex:
                 while x[0] < len(x[2]) and x[2][x[0]] < after:
                     x[0] += 1
 
+    @staticmethod
+    def by_length(items: list[tuple[int, str]]) -> list[ItemIndex]:
+        """An index for each class of lengths, so that a long item doesn't stretch the passages that short ones are sought in."""
+        classes: dict[int, list[tuple[int, str]]] = {}
+        for item in items:
+            classes.setdefault((len(spaced(item[1]).split()).bit_length() + 1) // 2, []).append(item)
+        return [ItemIndex(of_length) for _, of_length in sorted(classes.items())]
+
     def leaks(self, words: np.ndarray) -> dict[int, tuple[float, float, float, int]]:
         """For each item in a text: best score, shares of question and answer, and the passage's first word.
 
-        Passages are twice as long as the longest item and overlap by half, so each
+        Passages are twice as long as the index's longest item and overlap by half, so each
         occurrence lies whole in one of them.
         """
         found: dict[int, tuple[float, float, float, int]] = {}
@@ -157,13 +165,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     found = None
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()  # about part_items rows
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows]))
+        index = spark.sparkContext.broadcast(ItemIndex.by_length([tuple(r) for r in rows]))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, leaks = batch.column(0).to_pylist(), []
                 for i, _, _, _, words in hash_words(map(spaced, batch.column(1).to_pylist())):
-                    leaks += [(ids[i], index.value.ids[item], *leak) for item, leak in index.value.leaks(words).items()]
+                    leaks += [(ids[i], part.ids[item], *leak) for part in index.value for item, leak in part.leaks(words).items()]
                 if leaks:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*leaks)], names=["id", "item", "score", "question_overlap", "answer_overlap", "first_word"])
 

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.functions.arrays import elementwise_sum
 from rowsmith.llm.tables import prepare, written
 
 COMPONENTS = 4
@@ -21,6 +20,8 @@ COMPONENTS = 4
 INNER_STEPS, INNER_REDUCTION = 3, 0.1
 # Random directions to start from, directions kept before the search goes on from the best ones only, and the most rounds of it.
 START, BASIS, ROUNDS = 32, 96, 200
+# Partial sums that the driver adds up; more are added in tasks first.
+DRIVER_PARTS = 16
 # A residual of this share of the largest eigenvalue is rounding error.
 PRECISION = 1e-13
 
@@ -30,23 +31,25 @@ class Covariance:
 
     def __init__(self, vectors: DataFrame):
         """`vectors` has one column `x` of long arrays of equal length."""
-        self.vectors = vectors
+        self.vectors, self.partitions = vectors, vectors.rdd.getNumPartitions()
         widths = vectors.agg(F.count("*"), F.min(F.size("x")), F.max(F.size("x"))).first()
         self.n, self.width = widths[0], widths[2] or 0
         if widths[1] != widths[2]:
             raise ValueError(f"vectors of {widths[1]} to {widths[2]} components")
-        self.sums = np.array(self._total(_column_sums, "array<long>"), dtype=np.int64) if self.n else np.zeros(0, dtype=np.int64)
+        self.sums = self._total(_column_sums, "array<long>") if self.n else np.zeros(0, dtype=np.int64)
         self.mean = self.sums / max(self.n, 1)
         self.trace = float(self._total(_squares(self.mean), "array<double>")[0]) / self.n if self.n else 0.0
 
-    def _total(self, partial, kind: str) -> list:
+    def _total(self, partial, kind: str) -> np.ndarray:
+        """The sum of what `partial` gives for each partition."""
         sums = self.vectors.mapInArrow(partial, f"values {kind}")
-        # Partial sums are added in two steps, so no task reads those of all partitions.
-        return sums.groupBy(F.spark_partition_id() % 32).agg(elementwise_sum(F.col("values")).alias("values")).agg(elementwise_sum(F.col("values"))).first()[0]
+        if self.partitions > DRIVER_PARTS:
+            sums = sums.repartition(DRIVER_PARTS).mapInArrow(_column_sums, f"values {kind}")
+        return np.sum([row[0] for row in sums.collect()], axis=0)
 
     def times(self, directions: np.ndarray) -> np.ndarray:
         """The covariance times each column."""
-        return np.array(self._total(_product(self.mean, directions), "array<double>")).reshape(directions.shape) / self.n
+        return self._total(_product(self.mean, directions), "array<double>").reshape(directions.shape) / self.n
 
 
 def _matrix(column: pa.ListArray) -> np.ndarray:

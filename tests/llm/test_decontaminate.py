@@ -71,3 +71,15 @@ def test_search_equals_scoring_every_item(items):
             found = index.search(terms, least)
             near = set(np.flatnonzero(np.abs(scores - least) < 1e-9).tolist())
             assert set(found) - near == set(np.flatnonzero(scores >= least).tolist()) - near
+
+
+def test_a_long_item_leaves_short_ones_alone(spark):
+    """Short items of common words, in texts that hold these words scattered but never together."""
+    draw = random.Random(4)
+    common = [f"c{i}" for i in range(12)]
+    items = [(i, " ".join(draw.sample(common, 8)) + ".") for i in range(4)]
+    docs = spark.createDataFrame([(i, " ".join(draw.choice(common) if k % 5 < 2 else f"w{draw.randrange(900)}" for k in range(3_000))) for i in range(40)], "doc_id long, text string")
+    found = []
+    for more in ([], [(9, " ".join(f"x{i}" for i in range(4_000)))]):
+        found.append(sorted(map(tuple, find_leaks(docs, spark.createDataFrame(items + more, "item_id long, text string")).select("doc_id", "item_id").collect())))
+    assert found[0] == found[1] == []

@@ -30,7 +30,7 @@ def words(rng, n, vocabulary=300):
     return " ".join(f"w{int(rng.paretovariate(0.6)) % vocabulary}" for _ in range(n))
 
 
-@pytest.mark.parametrize("shard_postings, part_bytes", [(1_000_000, 1_000_000), (300, 200)])
+@pytest.mark.parametrize("shard_postings, part_bytes", [(1_000_000, 1_000_000), (300, 2500)])
 def test_equals_scoring_all(spark, shard_postings, part_bytes):
     """Many copies, so that scores tie, and documents from one word to thousands; in one and in many blocks and parts."""
     rng = random.Random(3)
