@@ -594,6 +594,24 @@ SELECT row_id, CAST(round_even(label, 0) AS BIGINT) AS label,
 FROM capped
 """
 
+REPAIR_MIXED_TABLE_SQL = f"""
+WITH digit_lines AS (
+    SELECT r.row_id, r.label_text, r.cells, w.cohort, w.handedness
+    FROM digit_rows r LEFT JOIN writers w USING (writer_id) WHERE len(r.cells) = 784
+),
+repaired AS (
+    {REPAIR_DIGITS_SQL.replace("FROM digit_rows", "FROM digit_lines").replace("GROUP BY label_text, cells", "GROUP BY label_text, cells, cohort, handedness")}
+),
+texts AS (SELECT d.row_id, nullif(d.cohort, '') AS cohort, nullif(d.handedness, '') AS handedness FROM digit_lines d SEMI JOIN repaired USING (row_id)),
+fills AS (
+    SELECT
+        (SELECT cohort FROM texts WHERE cohort IS NOT NULL GROUP BY cohort ORDER BY count(*) DESC, cohort LIMIT 1) AS c,
+        (SELECT handedness FROM texts WHERE handedness IS NOT NULL GROUP BY handedness ORDER BY count(*) DESC, handedness LIMIT 1) AS h
+)
+SELECT r.*, coalesce(t.cohort, c, 'Unknown') AS cohort, coalesce(t.handedness, h, 'Unknown') AS handedness
+FROM repaired r JOIN texts t USING (row_id), fills
+"""
+
 AUDIT_DIGITS_SQL = f"""
 WITH rows AS (SELECT label_text, cells FROM digit_rows WHERE len(cells) = 784),
 {CELLS},
@@ -913,6 +931,7 @@ ORACLES = {
     "impute_pixel_means": IMPUTE_PIXEL_MEANS_SQL,
     "cap_outliers": CAP_OUTLIERS_SQL,
     "repair_digits": REPAIR_DIGITS_SQL,
+    "repair_mixed_table": REPAIR_MIXED_TABLE_SQL,
     "audit_digits": AUDIT_DIGITS_SQL,
     "profile_columns": PROFILE_COLUMNS_SQL,
     "page_rows": PAGE_ROWS_SQL,

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.operators import audit, parse, repair, stats
+from rowsmith.operators import audit, mixed, parse, repair, stats
 from rowsmith.plans.cleaning import flagged_key, flagged_rows, kept_rows, raw_rows
 from rowsmith.session import is_materialised, work_path
 from rowsmith.sources.tables import read_table
+from rowsmith.spec import DEFAULT_SPEC
 
 
 def well_formed_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +75,22 @@ def repair_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out + "/repaired")
 
 
+def repair_mixed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the digit lines with their writer's cohort and handedness as text columns.
+
+    Also writes the rows removed by each step and the cells changed in each column.
+    """
+    writers = read_table(spark, tables_dir, "writers").select("writer_id", F.array("cohort", "handedness").alias("texts"))
+    unknown = F.array(F.lit(None), F.lit(None)).cast("array<string>")
+    rows = well_formed_raw(spark, tables_dir).join(writers, "writer_id", "left").select(
+        "row_id", "label_text", "cells", F.coalesce("texts", unknown).alias("texts")
+    )
+    pixels = tuple(f"pixel{i}" for i in range(DEFAULT_SPEC.width))
+    table = mixed.MixedTable(rows, pixels, ("cohort", "handedness"))
+    repaired = mixed.repair_mixed(table, work_path(spark, "repair_mixed_table"))
+    return repaired.select("row_id", "label", "features", *[F.col("texts")[i].alias(c) for i, c in enumerate(table.texts)])
+
+
 def round_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.round_values(well_formed_raw(spark, tables_dir))
 
