@@ -39,7 +39,13 @@ def with_order_key(df: DataFrame, seed=None, epoch=None) -> DataFrame:
 
 
 def with_positions(df: DataFrame, order=(KEY, TIE), name: str = "position") -> DataFrame:
-    """Add exact 1-based positions in the given (unique) order."""
+    """Add exact 1-based positions in the given (unique) order.
+
+    The sorted keys are read twice, to count and to number them, and both reads must see the same
+    partitions. Only keys without other columns share one exchange, so the others are joined after.
+    """
+    if set(df.columns) - set(order):
+        return df.join(with_positions(df.select(*order), order, name), list(order))
     spark = df.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sorted_ = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)

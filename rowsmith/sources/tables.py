@@ -1,4 +1,4 @@
-"""Readers and writers for the project's tables and for headered CSV files."""
+"""Readers for the project's tables."""
 
 from __future__ import annotations
 
@@ -6,11 +6,8 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsmith.functions.cells import MISSING_TOKENS, parse_number
-
 # Explicit schema of the raw line table, so a scan never has to infer it.
 DIGIT_ROWS_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType(), False),
@@ -41,97 +38,6 @@ def read_digit_rows(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "digit_rows", DIGIT_ROWS_SCHEMA)
 
 
-def read_csv_table(spark: SparkSession, path: str, id_col: str = "row_id") -> DataFrame:
-    """Read a headered CSV file the way a data-frame library would.
-
-    Every field is read as text, the standard missing tokens and blanks become null,
-    and each column is then typed in one aggregate pass: integer when every present
-    value is an integer, double when every present value parses, text otherwise.
-    Malformed lines (too many or too few fields) raise instead of being truncated.
-    A row id that follows file order is added: position within each file block plus
-    the block's offset.
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    cols = raw.columns
-    nulled = raw.select([
-        F.when(F.col(f"`{c}`").rlike(r"^\s*$") | F.col(f"`{c}`").isin(*MISSING_TOKENS), None)
-        .otherwise(F.col(f"`{c}`")).alias(c)
-        for c in cols
-    ])
-    with_pos = nulled.withColumn("_file", F.input_file_name()).withColumn(
-        "_block", F.input_file_block_start()
-    )
-    kinds = _infer_kinds(with_pos, cols)
-    typed = with_pos.select(
-        *[_typed(c, kinds[c]) for c in cols], "_file", "_block", F.monotonically_increasing_id().alias("_mid")
-    )
-    return _add_file_order_id(typed, id_col).drop("_file", "_block", "_mid")
-
-
-def _infer_kinds(df: DataFrame, cols: list[str]) -> dict[str, str]:
-    aggs = []
-    for c in cols:
-        v = F.col(f"`{c}`")
-        aggs.append(F.count_if(v.isNotNull() & ~v.rlike(r"^\s*[+-]?[0-9]+\s*$")).alias(f"{c}__notint"))
-        aggs.append(F.count_if(v.isNotNull() & parse_number(v).isNull()).alias(f"{c}__notnum"))
-    row = df.agg(*aggs).first()
-    kinds = {}
-    for c in cols:
-        if row[f"{c}__notnum"] > 0:
-            kinds[c] = "string"
-        elif row[f"{c}__notint"] > 0:
-            kinds[c] = "double"
-        else:
-            kinds[c] = "bigint"
-    return kinds
-
-
-def _typed(c: str, kind: str):
-    v = F.col(f"`{c}`")
-    if kind == "string":
-        return v.alias(c)
-    if kind == "double":
-        return parse_number(v).alias(c)
-    return F.regexp_replace(v, r"^\s+|\s+$", "").cast("bigint").alias(c)
-
-
-def _add_file_order_id(df: DataFrame, id_col: str) -> DataFrame:
-    """Number rows in file order: (file, block start, position within the block).
-
-    A task reads whole file blocks in order, so the generated id increases along a
-    block; the position is its distance from the block's smallest id. Block offsets
-    come from a running sum over the (small) table of block counts.
-    """
-    from pyspark.sql import Window
-
-    blocks = df.groupBy("_file", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid")
-    )
-    order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(order), F.lit(0))).drop("_n")
-    return (
-        df.join(F.broadcast(offsets), ["_file", "_block"])
-        .withColumn(id_col, (F.col("_offset") + F.col("_mid") - F.col("_first_mid")).cast("long"))
-        .drop("_offset", "_first_mid")
-    )
-
-
-def write_csv_table(df: DataFrame, path: str, id_col: str | None = "row_id", ordered: bool = True) -> None:
-    """Write a headered CSV without the id column, overwriting; rows in id order."""
-    out = df
-    if ordered and id_col and id_col in df.columns:
-        out = out.orderBy(id_col)
-    if id_col and id_col in df.columns:
-        out = out.drop(id_col)
-    out.write.mode("overwrite").option("header", True).csv(path)
-
-
 def read_first_available(spark: SparkSession, paths: list[str], reader=None) -> DataFrame:
     """Scan the first candidate location that exists.
 

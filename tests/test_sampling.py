@@ -41,3 +41,10 @@ def test_page_numbers_rows_by_position(spark):
     page = sampling.page(ids(spark, 50, 3), start=45, n=10).collect()
     assert [(r["position"], r["row_id"]) for r in sorted(page, key=lambda r: r["position"])] == [(45 + k, 45 + k) for k in range(5)]
     assert sampling.page(ids(spark, 50, 3), start=60, n=5).count() == 0
+
+
+def test_positions_of_wide_rows(spark):
+    rows = spark.range(20_000).select((-F.col("id")).alias("row_id"), F.repeat(F.col("id").cast("string"), 5).alias("text"))
+    placed = sampling.with_positions(rows, order=("row_id",))
+    assert placed.where("position != row_id + 20000").count() == 0
+    assert placed.where("text = repeat(cast(-row_id as string), 5)").count() == 20_000
