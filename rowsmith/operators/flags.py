@@ -10,8 +10,9 @@ statistics that only need narrow columns shuffle a 64-character key instead of
 784 doubles; the cleaner, whose output carries the pixels, groups on them directly. Group statistics are
 aggregates (min/max/count), which Spark combines map-side, so a fingerprint that
 holds a third of all rows collapses to one row per task before the shuffle. Per-row
-flags are joined back on the fingerprint with a narrow row; adaptive execution
-splits a skewed join partition. No window ever holds a whole fingerprint group.
+flags are joined back on the fingerprint with a narrow row. The group statistics are
+written as a table before that join, which lets adaptive execution split a fingerprint
+that holds many rows. No window ever holds a whole fingerprint group.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.functions.cells import valid_label
+from rowsmith.session import written
 from rowsmith.spec import DEFAULT_SPEC, TableSpec
 
 FLAG_NAMES = ("missing", "out_of_range", "bad_label", "conflict", "duplicate")
@@ -121,7 +123,7 @@ def reject_flags(parsed: DataFrame, spec: TableSpec = DEFAULT_SPEC, carry: tuple
     narrow = flag_and_fingerprint(parsed, spec).select(
         "row_id", "label", "missing", "out_of_range", "bad_label", "fp", *carry
     )
-    groups = fingerprint_groups(narrow)
+    groups = written(fingerprint_groups(narrow), "fingerprint_groups")
     joined = narrow.join(groups, "fp")
     conflict = is_conflict()
     return joined.select(
@@ -228,7 +230,7 @@ def label_conflict_rows(parsed: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("label")).alias("labels"),
     )
     # collect_set holds one group's distinct labels, a handful of values at most.
-    conflicts = groups.where(is_conflict()).select("fp", "group_row_id", "labels")
+    conflicts = written(groups.where(is_conflict()).select("fp", "group_row_id", "labels"), "label_conflicts")
     return narrow.join(conflicts, "fp").select("row_id", "group_row_id", "labels")
 
 
@@ -250,7 +252,7 @@ def feature_duplicates(parsed: DataFrame) -> DataFrame:
     narrow = parsed.select("row_id", "label", fingerprint_of(parsed).alias("fp"))
     groups = fingerprint_groups(narrow).where(~is_conflict() & (F.col("rows") > 1))
     return (
-        narrow.join(groups.select("fp", "first_row_id"), "fp")
+        narrow.join(written(groups.select("fp", "first_row_id"), "repeated_fingerprints"), "fp")
         .where(F.col("row_id") > F.col("first_row_id"))
         .select("row_id", "first_row_id")
     )

@@ -64,6 +64,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows as a table of their own under the shared work folder, read back from it.
+
+    An aggregate that is joined to the rows it was made from is written first: adaptive execution
+    splits a hot key only where a join reads both sides straight from their shuffles.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def spread(df, spark: SparkSession | None = None):
     """Round-robin a DataFrame whose scan yields fewer tasks than the cluster has cores.
 
