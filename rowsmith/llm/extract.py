@@ -4,6 +4,8 @@ ratios tell the region of the article from what surrounds it."""
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -32,6 +34,7 @@ PLACES = frozenset(
 # Of these, the names that mark furniture whatever else a name says, as reader-comments does.
 ALWAYS = frozenset("ad ads advert advertisement comment comments cookie cookies disqus footer newsletter promo sidebar sponsor sponsored".split())
 ARTICLE = frozenset(("html", "body", "article", "main"))
+WHOLE = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that can hold a whole article.
 REGIONS = frozenset(("article", "body", "div", "main", "section", "td"))
@@ -51,44 +54,82 @@ def _is_furniture(attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
     return bool(found), all(words & ALWAYS == {"sidebar"} and not words <= FURNITURE | PLACES for words in found)
 
 
+@dataclass(slots=True)
+class _Element:
+    """An element with its place: the lines from `start` up to `end` lie in it, and the elements numbered up to `last`."""
+
+    number: int
+    article: bool
+    region: bool  # whether it can hold a whole article
+    parent: int | None  # the next region around it
+    start: int
+    end: int = 0
+    last: int = 0
+
+
 class _Lines(HTMLParser):
-    """Collects lines with their text, number of tags and enclosing regions."""
+    """Collects lines with their text and number of tags, and the elements that may hold the article or furniture.
+
+    Elements nest, so the lines within one follow each other: an element keeps their range, and no
+    step goes through all open elements.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, whether it is left out
-        # Elements that look like furniture (and whether they wrap the article if they hold most of the text), and those around each line, each main, the first article and the first h1.
+        self.places: dict[str, list[int]] = {}  # per tag, where its elements stand in `open`
+        self.blocks: list[int] = []
+        self.around: list[int] = []  # open regions
+        self.elements: dict[int, _Element] = {}
+        # Elements that look like furniture, and whether they wrap the article if they hold most of the text.
         self.marked: dict[int, bool] = {}
-        self.line_marks: list[dict[int, bool]] = []
-        self.main_marks: set[int] = set()
-        self.article_marks: dict[int, bool] | None = None
-        self.title_marks: dict[int, bool] | None = None
-        self.lines: list[tuple[str, int, tuple[tuple[int, bool], ...], bool]] = []
+        self.mains: list[int] = []
+        # The marked elements around the first article and the first h1.
+        self.article_marks: set[int] | None = None
+        self.title_marks: set[int] | None = None
+        self.lines: list[tuple[str, int, bool]] = []  # text, tags, whether it is left out
         self.articles: set[int] = set()
         self.headings: set[int] = set()  # lines within h1 to h6
         self.text: list[str] = []
         self.tags = self.count = 0
 
-    def marks(self) -> dict[int, bool]:
-        return {n: self.marked[n] for _, n, _ in self.open if n in self.marked} if self.marked else {}
+    def marks(self) -> set[int]:
+        return {n for _, n, _ in self.open if n in self.marked}
+
+    def within(self, tags: frozenset[str]) -> bool:
+        return any(self.places.get(tag) for tag in tags)
 
     def end_line(self) -> None:
         text = _BLANKS.sub(" ", "".join(self.text)).strip()
         if text:
-            chain = tuple((n, tag in ARTICLE) for tag, n, _ in self.open if tag in REGIONS)
-            if any(tag in HEADINGS for tag, _, _ in self.open):
+            if self.within(HEADINGS):
                 self.headings.add(len(self.lines))
-            self.lines.append((text, self.tags, chain, bool(self.open) and self.open[-1][2]))
-            self.line_marks.append(self.marks())
+            self.lines.append((text, self.tags, bool(self.open) and self.open[-1][2]))
             self.tags = 0
         self.text = []
 
+    def end_elements(self, place: int) -> None:
+        """Close the open elements from a place on."""
+        while len(self.open) > place:
+            tag, number, _ = self.open.pop()
+            self.places[tag].pop()
+            if tag in BLOCKS:
+                self.blocks.pop()
+            if tag in REGIONS:
+                self.around.pop()
+            if number in self.elements:
+                self.elements[number].end, self.elements[number].last = len(self.lines), self.count
+
+    def close(self) -> None:
+        super().close()
+        self.end_line()
+        self.end_elements(0)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
-            blocks = [k for k, (name, _, _) in enumerate(self.open) if name in BLOCKS]
-            if blocks and tag in _CLOSED_BY.get(self.open[blocks[-1]][0], ()):
-                del self.open[blocks[-1]:]
+            if self.blocks and tag in _CLOSED_BY.get(self.open[self.blocks[-1]][0], ()):
+                self.end_elements(self.blocks[-1])
         elif tag == "br":
             self.text.append(" ")
         self.tags += 1
@@ -96,57 +137,66 @@ class _Lines(HTMLParser):
             return
         self.count += 1
         out = bool(self.open) and self.open[-1][2]
-        in_article = any(name in ("article", "main") for name, _, _ in self.open)
         if not out:
-            out = tag in UNREAD or (tag == "header" and not in_article)
+            out = tag in UNREAD or (tag == "header" and not self.within(WHOLE))
         if not out:
             furniture, wraps = (True, True) if tag == "form" else _is_furniture(attrs)
             if tag == "main":
-                self.main_marks |= self.marks().keys()
+                self.mains.append(self.count)
             elif tag == "article" and not furniture and self.article_marks is None:
                 self.article_marks = self.marks()
             elif tag == "h1" and self.title_marks is None:
                 self.title_marks = self.marks()
             if furniture and tag not in ARTICLE:
                 self.marked[self.count] = wraps
-        if tag in ("article", "main"):
+        if tag in WHOLE:
             self.articles.add(self.count)
+        if tag in REGIONS or self.count in self.marked:
+            self.elements[self.count] = _Element(self.count, tag in ARTICLE, tag in REGIONS, self.around[-1] if self.around else None, len(self.lines))
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag in BLOCKS:
+            self.blocks.append(len(self.open))
+        if tag in REGIONS:
+            self.around.append(self.count)
         self.open.append((tag, self.count, out))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                break
-            if tag not in BLOCKS and self.open[k][0] in BLOCKS:
-                break
+        place = self.places.get(tag)
+        # An inline element doesn't end across the borders of a block.
+        if place and (tag in BLOCKS or not self.blocks or place[-1] > self.blocks[-1]):
+            self.end_elements(place[-1])
 
     def handle_data(self, data: str) -> None:
         if not self.open or self.open[-1][0] not in ("script", "style"):
             self.text.append(data)
 
-
-    def read_lines(self) -> list[int]:
-        """The lines outside furniture.
+    def read_lines(self) -> np.ndarray:
+        """Which lines lie outside furniture.
 
         What looks like furniture is the wrapper of the article if it holds a main element, or
         most of the text and the first article (without any, the first h1). A form with most of
         the text is one too. A page of nothing but furniture has no lines.
         """
-        read = [k for k, (_, _, _, out) in enumerate(self.lines) if not out]
-        if not self.marked:
-            return read
-        held: dict[int, int] = {}
-        for k in read:
-            for n in self.line_marks[k]:
-                held[n] = held.get(n, 0) + len(self.lines[k][0])
-        most = sum(len(self.lines[k][0]) for k in read) / 2
-        first = self.article_marks if self.article_marks is not None else self.title_marks or {}
-        wrappers = self.main_marks | {n for n, size in held.items() if size > most and (n in first or self.marked[n])}
-        return [k for k in read if self.line_marks[k].keys() <= wrappers]
+        read = np.array([not out for _, _, out in self.lines], dtype=bool)
+        before = _sums(np.array([len(text) for text, _, _ in self.lines]) * read)
+        first = self.article_marks if self.article_marks is not None else self.title_marks or set()
+        left_out = np.zeros(len(self.lines) + 1, dtype=np.int64)
+        for n, wraps in self.marked.items():
+            element = self.elements[n]
+            holds_main = bisect_right(self.mains, element.last) > bisect_right(self.mains, n)
+            holds_most = before[element.end] - before[element.start] > before[-1] / 2
+            if not (holds_main or (holds_most and (n in first or wraps))):
+                left_out[element.start] += 1
+                left_out[element.end] -= 1
+        return read & (np.cumsum(left_out)[:-1] == 0)
+
+
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, 2, ... values."""
+    return np.concatenate([[0], np.cumsum(values)])
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -158,22 +208,23 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= THRESHOLD * smooth.mean()
 
 
-def _widened(region: tuple[int, bool], chains: list[tuple[tuple[int, bool], ...]], articles: set[int], sizes: np.ndarray, fitting: np.ndarray) -> tuple[int, bool]:
+def _widened(region: _Element, page: _Lines, sizes: np.ndarray, fitting: np.ndarray) -> _Element:
     """The article or main element around a region, or else the largest element that adds mostly fitting lines.
 
-    Titles and leads often stand beside the element with the body of an article.
+    Titles and leads often stand beside the element with the body of an article. Both sums are
+    those of the first 0, 1, 2, ... lines.
     """
-    around = next(chain[: chain.index(region) + 1] for chain in chains if region in chain)[::-1]
+    around = [region]
+    while around[-1].parent is not None:
+        around.append(page.elements[around[-1].parent])
     for element in around:
-        if element[0] in articles:
+        if element.number in page.articles:
             return element
-    inside = np.array([region in chain for chain in chains])
     for element in around[1:]:
-        within = np.array([element in chain for chain in chains])
-        added = within & ~inside
-        if sizes[added & fitting].sum() < 0.5 * sizes[added].sum():
+        all_added, fitting_added = (s[element.end] - s[element.start] - s[region.end] + s[region.start] for s in (sizes, fitting))
+        if fitting_added < 0.5 * all_added:
             break
-        region, inside = element, within
+        region = element
     return region
 
 
@@ -183,28 +234,28 @@ def main_text(html: str | None) -> str:
     White space within a block becomes one blank and character references are decoded. A
     null page, and one without text, gives an empty text.
     """
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    read = parser.read_lines()
-    lines = [parser.lines[k][:3] for k in read]
-    if not lines:
+    page = _Lines()
+    page.feed(html or "")
+    page.close()
+    read = page.read_lines() if page.lines else np.zeros(0, dtype=bool)
+    if not read.any():
         return ""
-    sizes = np.array([len(text) for text, _, _ in lines], dtype=np.float64)
-    content = content_lines(sizes / np.maximum([tags for _, tags, _ in lines], 1))
-    held: dict[tuple[int, bool], np.ndarray] = {}
-    for (_, _, chain), size in zip(lines, np.where(content, sizes, 0)):
-        for element in chain:
-            held[element] = held.get(element, np.zeros(2)) + (size, 1)
+    sizes = np.array([len(text) for text, _, _ in page.lines], dtype=np.float64)
+    content = np.zeros(len(read), dtype=bool)
+    content[read] = content_lines((sizes / np.maximum([tags for _, tags, _ in page.lines], 1))[read])
+    held, count = _sums(sizes * content), _sums(read)
     # The region is the innermost element around nearly all content; short lines inside belong to it.
     # An element of one line is a paragraph, unless it is marked as an article.
-    most = 0.9 * (sizes * content).sum()
-    region = max((e for e, (size, count) in held.items() if size >= most and (count > 1 or e[1])), default=None)
+    most = 0.9 * held[-1]
+    regions = [e for e in page.elements.values() if e.region and held[e.end] - held[e.start] >= most]
+    region = max((e for e in regions if count[e.end] - count[e.start] > (0 if e.article else 1)), key=lambda e: e.number, default=None)
+    start, end = 0, len(read)
     if region is not None:
-        fitting = content | np.array([k in parser.headings for k in read])
-        region = _widened(region, [chain for _, _, chain in lines], parser.articles, sizes, fitting)
-    return "\n\n".join(text for text, _, chain in lines if region is None or region in chain)
+        heading = np.zeros(len(read), dtype=bool)
+        heading[list(page.headings)] = True
+        region = _widened(region, page, _sums(sizes * read), _sums(sizes * (read & (content | heading))))
+        start, end = region.start, region.end
+    return "\n\n".join(page.lines[k][0] for k in range(start, end) if read[k])
 
 
 def extract_text(html: Column) -> Column:

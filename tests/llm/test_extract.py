@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from rowsmith.llm.extract import extract_text, main_text
@@ -64,3 +66,11 @@ def test_odd_pages(spark):
     }
     rows = spark.createDataFrame([(k, html) for k, (html, _) in pages.items()], "k int, html string")
     assert dict(rows.select("k", extract_text(F.col("html"))).collect()) == {k: text for k, (_, text) in pages.items()}
+
+
+def test_time_grows_with_the_page_where_tags_are_never_closed():
+    started = time.perf_counter()
+    assert main_text("<div>word word " * 50_000).count("word") == 100_000
+    assert main_text("<div class='ad'>word " * 50_000) == ""
+    assert main_text("<b>x" * 50_000 + "</u>" * 50_000) == "x" * 50_000
+    assert time.perf_counter() - started < 60
