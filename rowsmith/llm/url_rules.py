@@ -80,13 +80,14 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], url_col: str = "url", oth
     """
     prepare(urls.sparkSession)
     name = write_rules(urls.sparkSession, rules)
+    most = max((rule.partition("/")[0].count(".") + 1 for rule in rules), default=0)  # labels of a rule's host
     lengths = sorted({len(r) - r.find("/") for r in rules if "/" in r} | {0 for r in rules if "/" not in r})
 
     def judge(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
         candidates, owners = [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
             labels = host.split(".") if host else []
-            for k in range(len(labels)):
+            for k in range(max(0, len(labels) - most), len(labels)):
                 for n in lengths:
                     if n <= len(path):
                         candidates.append(".".join(labels[k:]) + path[:n])

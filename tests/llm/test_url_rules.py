@@ -36,3 +36,11 @@ def test_strings_with_one_digest_are_told_apart():
     texts = b"block a/allow b/"
     keys, ends = np.array([key, key], dtype=np.uint64), np.array([8, 16])
     assert look_up(["b/", "c/"], keys, ends, np.frombuffer(texts, np.uint8)) == ["allow", None]
+
+
+def test_hosts_of_many_labels(spark):
+    """Only endings with as many labels as a rule's host are looked up."""
+    long = "a." * 50_000
+    urls = spark.createDataFrame([(1, f"http://{long}b.net/x"), (2, f"http://{long}b.org/x"), (3, f"http://{long}")], "page_id long, url string")
+    judged = {r["page_id"]: r["rule"] for r in judge_urls(urls, {"net/": "block", "b.org/x": "block"}).collect()}
+    assert judged == {1: "net/", 2: "b.org/x", 3: None}
