@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.arrays import reshape
 from rowsmith.operators import model as ckpt
 from rowsmith.functions.cells import parse_cells, parse_number
-from rowsmith.operators import runlog, sampling, scoring
+from rowsmith.operators import neighbours, runlog, sampling, scoring
 from rowsmith.operators.flags import bad_label_flag
 from rowsmith.operators.parse import well_formed
 from rowsmith.plans.cleaning import kept_key, kept_rows, raw_rows
@@ -154,6 +154,20 @@ def layer_outputs(spark: SparkSession, tables_dir: str, run_id=None, epoch=None)
     return scoring.layer_outputs(cleaned(spark, tables_dir), m)
 
 
+def nearest_image_baseline(spark: SparkSession, tables_dir: str, n_dev: int = 1000, n_train=None, seed=None) -> DataFrame:
+    """Read each dev row by the most similar train row; also writes the accuracy reached."""
+    rows = split_rows(spark, tables_dir, n_dev, n_train, seed)
+    dev = rows.where(F.col("split") == "dev")
+    found = neighbours.nearest_rows(dev, rows.where(F.col("split") == "train"))
+    out = work_path(spark, "nearest_image_baseline")
+    dev.select("row_id", "label").join(found, "row_id", "left").select(
+        "row_id", "label", "nearest_row_id", "distance", "prediction", (F.col("prediction") == F.col("label")).alias("correct")
+    ).write.parquet(out + "/rows")
+    read = spark.read.parquet(out + "/rows")
+    read.agg(F.count("*").alias("rows"), F.avg(F.col("correct").cast("double")).alias("accuracy")).write.parquet(out + "/accuracy")
+    return read
+
+
 def checkpoint_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dev and train accuracy of every usable checkpoint."""
     return accuracy_of(split_rows(spark, tables_dir), weights(spark, tables_dir), runs(spark, tables_dir))

@@ -835,6 +835,18 @@ scored_input AS (SELECT row_id, label, f, NULL AS split FROM kept),
 SELECT row_id, CAST(layer AS INTEGER) AS layer, z, probs AS a FROM fwd
 """
 
+NEAREST_IMAGE_BASELINE_SQL = f"""
+WITH {KEPT_ROWS},
+placed AS (SELECT row_id, label, f, list_inner_product(f, f) AS sq, row_number() OVER (ORDER BY row_id) AS position FROM kept),
+pairs AS (
+    SELECT d.row_id, t.row_id AS other, t.label AS prediction, d.sq + t.sq - 2 * list_inner_product(d.f, t.f) AS distance
+    FROM placed d, placed t WHERE d.position <= 1000 AND t.position > 1000
+),
+best AS (SELECT row_id, min((distance, other, prediction)) AS b FROM pairs GROUP BY row_id)
+SELECT d.row_id, d.label, b[2] AS nearest_row_id, b[1] AS distance, b[3] AS prediction, b[3] = d.label AS correct
+FROM placed d LEFT JOIN best USING (row_id) WHERE d.position <= 1000
+"""
+
 REVIEW_PREDICTIONS_SQL = f"""
 WITH {KEPT_ROWS},
 {USABLE_CHECKPOINTS},
@@ -946,6 +958,7 @@ ORACLES = {
     "checkpoint_loss": CHECKPOINT_LOSS_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "layer_outputs": LAYER_OUTPUTS_SQL,
+    "nearest_image_baseline": NEAREST_IMAGE_BASELINE_SQL,
     "review_predictions": REVIEW_PREDICTIONS_SQL,
     "ingest_lag": INGEST_LAG_SQL,
     "restart_plan": RESTART_PLAN_SQL,
