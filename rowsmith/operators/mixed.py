@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowsmith.functions.cells import parse_cells, parse_number
 from rowsmith.operators import repair, stats
 from rowsmith.spec import DEFAULT_SPEC, TableSpec
 
@@ -97,10 +96,7 @@ def repair_mixed(table: MixedTable, out: str, spec: TableSpec = DEFAULT_SPEC, k:
     """
     spec = dataclasses.replace(spec, width=len(table.numbers))
     spark = table.rows.sparkSession
-    firsts = table.rows.groupBy("label_text", "cells", "texts").agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
-    firsts.select(
-        "row_id", parse_number(F.col("label_text")).alias("label"), parse_cells("cells").alias("features"), "texts", "copies"
-    ).write.parquet(out + "/deduped")
+    repair.deduped_parsed(table.rows, ("texts",)).write.parquet(out + "/deduped")
     deduped = spark.read.parquet(out + "/deduped")
     kept = (deduped.where(repair.label_kept(spec)) if table.labelled else deduped).drop("copies")
     fitted = repair.repair_statistics(kept, spec, k) if table.numbers else {}
