@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from rowsmith.functions.arrays import reshape
-from rowsmith.functions.cells import parse_cells
+from rowsmith.functions.cells import all_plain_digits, parse_cells
 from rowsmith.operators.repair import round_values
 
 
@@ -22,4 +22,11 @@ def test_rounding_parses_once(spark):
     lines = spark.createDataFrame([(1, "2.5", ["1", "3.5"]), (2, "1", ["inf", "2"])], "row_id long, label_text string, cells array<string>")
     rounded = round_values(lines)
     assert [tuple(r) for r in rounded.collect()] == [(1, 2, [1, 4])]
-    assert plan(rounded).count("translate(") == 1
+    assert plan(rounded).count("array_join(") == 1
+
+
+def test_plain_digits_are_found_without_a_step_for_each_cell(spark):
+    lines = spark.createDataFrame([(["1", "23"],), (["1", None],), (["1", ""],), (["1", "2\n"],), (["1", "٣"],), ([],)], "cells array<string>")
+    found = lines.select(F.coalesce(all_plain_digits("cells"), F.lit(False)).alias("plain"))
+    assert [r["plain"] for r in found.collect()] == [True, False, False, False, False, True]
+    assert "lambda" not in plan(found)
