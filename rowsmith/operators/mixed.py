@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowsmith.operators import repair, stats
+from rowsmith.session import written
 from rowsmith.spec import DEFAULT_SPEC, TableSpec
 
 
@@ -62,18 +63,17 @@ def commonest_texts(rows: DataFrame, width: int, fallback: str = "Unknown") -> l
     return [found.get(i, fallback) for i in range(width)]
 
 
-def changes(kept: DataFrame, table: MixedTable, fitted: dict) -> DataFrame:
-    """Per column that repairing changes: cells filled, and cells capped below and above its fences."""
-    counts = kept.select(F.posexplode("features").alias("pos", "value"))
-    if table.numbers:
-        lower, upper, spread = (stats.constant_array(v) for v in (
-            fitted["lower"], fitted["upper"], [None if a is None else float(b > a) for a, b in zip(fitted["q1"], fitted["q3"])]))
-        at = F.col("pos") + 1
-        capped = F.element_at(spread, at) > 0
-        below, above = capped & (F.col("value") < F.element_at(lower, at)), capped & (F.col("value") > F.element_at(upper, at))
-    else:
-        below = above = F.lit(False)
-    numbers = counts.groupBy("pos").agg(F.count_if(F.col("value").isNull()).alias("filled"), F.count_if(below).alias("below"), F.count_if(above).alias("above"))
+def changes(kept: DataFrame, table: MixedTable, counts: DataFrame, fitted: dict) -> DataFrame:
+    """Per column that repairing changes: cells filled, and cells capped below and above its fences.
+
+    `counts` is the `value_counts` table of the kept rows.
+    """
+    columns = ("q1", "q3", "lower", "upper")
+    fences = kept.sparkSession.createDataFrame(
+        [(i, *(fitted[c][i] for c in columns)) for i in range(len(table.numbers))], "pos int, q1 double, q3 double, lower double, upper double"
+    )
+    filled = counts.groupBy("pos").agg(F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("filled"))
+    numbers = filled.join(stats.outside(counts, fences), "pos", "left").fillna(0, ["below", "above"])
     texts = kept.select(F.posexplode("texts").alias("pos", "value")).groupBy("pos").agg(
         F.count_if(F.coalesce(F.col("value"), F.lit("")) == "").alias("filled"), F.lit(0).cast("long").alias("below"), F.lit(0).cast("long").alias("above")
     )
@@ -99,14 +99,15 @@ def repair_mixed(table: MixedTable, out: str, spec: TableSpec = DEFAULT_SPEC, k:
     repair.deduped_parsed(table.rows, ("texts",)).write.parquet(out + "/deduped")
     deduped = spark.read.parquet(out + "/deduped")
     kept = (deduped.where(repair.label_kept(spec)) if table.labelled else deduped).drop("copies")
-    fitted = repair.repair_statistics(kept, spec, k) if table.numbers else {}
+    counts = written(stats.value_counts(kept), "value_counts")
+    fitted = repair.repair_statistics(counts, spec, k) if table.numbers else {}
     fills = commonest_texts(kept, len(table.texts))
     filled = F.transform("texts", lambda t, i: F.when(t != "", t).otherwise(F.element_at(stats.constant_array(fills, "string"), i + 1)))
     repaired = repair.with_repaired_values(kept, fitted, spec) if table.numbers else kept.withColumn("label", F.bround("label").cast("long"))
     repaired.withColumn("texts", filled).write.parquet(out + "/repaired")
     labels = deduped.select("label" if table.labelled else F.lit(float(min(spec.labels))).alias("label"), "copies")
     repair.summary_counts(labels, spec).write.parquet(out + "/summary")
-    changes(kept, table, fitted).write.parquet(out + "/changes")
+    changes(kept, table, counts, fitted).write.parquet(out + "/changes")
     return spark.read.parquet(out + "/repaired")
 
 
