@@ -131,3 +131,14 @@ def test_packed_checkpoints_score_like_their_models(spark):
     packed = ckpt.packed_models(weights, runs)
     for held in (1000, 40):
         assert {tuple(r) for r in scoring.score_packed(rows, packed, held).collect()} == want
+
+
+def test_whole_pixels_reach_the_models_as_bytes(spark):
+    """Whole and fractional pixels; the model says 1 where the second pixel is the larger one."""
+    model = (1, 0, 0, [2, 2], ["softmax"], [1.0, 0.0, 0.0, 1.0, 0.0, 0.0])
+    models = spark.createDataFrame([model], "run_id long, epoch int, part int, layer_sizes array<int>, activations array<string>, params array<double>")
+    pixels = [[0.0, 255.0], [200.0, 100.0], [0.25, 0.5], [128.0, 127.5], [127.0, 128.0]]
+    rows = spark.createDataFrame([(i, 1, "dev", x) for i, x in enumerate(pixels)], "row_id long, label int, split string, features array<double>")
+    scored = scoring.score_packed(rows, models)
+    assert [tuple(r) for r in scored.collect()] == [(1, 0, "dev", 5, 3)]
+    assert "tinyint" in scored._jdf.queryExecution().optimizedPlan().toString()
